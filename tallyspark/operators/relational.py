@@ -41,7 +41,7 @@ def top_per_group(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame
     partial-then-final, so a hot group never lands whole in one task.
     """
     best = df.groupBy(*keys).agg(F.max(measure).alias(measure))
-    return df.join(best, list(keys) + [measure], "left_semi")
+    return df.join(best, list(keys) + [measure], "left_semi").select(*df.columns)
 
 
 def arg_max(df: DataFrame, keys: Sequence[str], label: str, measure: str,
