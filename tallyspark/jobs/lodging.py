@@ -404,3 +404,60 @@ def approx_stay_length_quantiles(spark: SparkSession, root: str, accuracy: int =
     return (joined.groupBy("country").agg(F.count("*").alias("stays"), q.alias("q"))
             .select("country", "stays", F.col("q")[0].cast("int").alias("p50"),
                     F.col("q")[1].cast("int").alias("p90")))
+
+
+# --- nested documents ----------------------------------------------------------------
+
+def embed_many(parent: DataFrame, children: DataFrame, key: str, fields: list[str],
+               sort_fields: list[str], name: str) -> DataFrame:
+    """Attach each parent's children as a sorted array of ``fields`` structs;
+    parents without children get ``[]``.  Children are sorted by
+    ``sort_fields`` (nulls first) through a sort struct that is then projected
+    away, so only one array per parent is built."""
+    sort_key = F.struct(*[F.col(c).alias(f"_s{i}") for i, c in enumerate(sort_fields)],
+                        F.struct(*fields).alias("_v"))
+    grouped = children.groupBy(key).agg(F.array_sort(F.collect_list(sort_key)).alias("_a"))
+    grouped = grouped.select(key, F.col("_a._v").alias(name))
+    element = children.select(F.struct(*fields).alias("e")).schema["e"].dataType.simpleString()
+    empty = F.array().cast(f"array<{element}>")
+    return (parent.join(grouped, key, "left")
+            .withColumn(name, F.coalesce(F.col(name), empty)))
+
+
+def listing_review_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Listing documents with their reviews embedded as an array (written as a
+    nested table)."""
+    from tallyspark.jobs._store import store_and_read
+    listings = read_table(spark, root, "listings").select("property_id", "name")
+    reviews = _t(spark, root, "reviews")
+    docs = embed_many(listings, reviews, "property_id",
+                      ["review_id", "user_id", "rating", "comment", "created_at"],
+                      ["created_at", "review_id"], "reviews")
+    return store_and_read(docs, "listing_documents")
+
+
+LISTING_REVIEW_DOCUMENTS_SQL = """
+SELECT l.property_id, l.name, coalesce(r.reviews, []) AS reviews
+FROM listings l LEFT JOIN (
+  SELECT property_id, list(struct_pack(review_id := review_id, user_id := user_id, rating := rating,
+         comment := comment, created_at := created_at) ORDER BY created_at NULLS FIRST, review_id) AS reviews
+  FROM (SELECT DISTINCT * FROM reviews) GROUP BY property_id) r ON r.property_id = l.property_id
+"""
+
+
+def user_booking_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each user with their bookings nested as an array ordered by booking id."""
+    users = read_table(spark, root, "users").select("user_id", "name")
+    bookings = _t(spark, root, "bookings")
+    return embed_many(users, bookings, "user_id",
+                      ["booking_id", "property_id", "check_in", "check_out", "status"],
+                      ["booking_id"], "bookings")
+
+
+USER_BOOKING_DOCUMENTS_SQL = """
+SELECT u.user_id, u.name, coalesce(b.bookings, []) AS bookings
+FROM users u LEFT JOIN (
+  SELECT user_id, list(struct_pack(booking_id := booking_id, property_id := property_id, check_in := check_in,
+         check_out := check_out, status := status) ORDER BY booking_id) AS bookings
+  FROM (SELECT DISTINCT * FROM bookings) GROUP BY user_id) b ON b.user_id = u.user_id
+"""
