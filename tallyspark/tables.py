@@ -106,3 +106,19 @@ def distinct_rows(df: DataFrame, name: str | None = None) -> DataFrame:
     if name in COPIES_SHARE_KEY and all(k in df.columns for k in KEYS[name]):
         return df.dropDuplicates(list(KEYS[name]))
     return df.distinct()
+
+
+def column_names(name: str) -> list[str]:
+    """Column names of table ``name`` in stored order (no session needed)."""
+    names, depth, field = [], 0, ""
+    for ch in SCHEMAS[name] + ",":
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        if ch == "," and depth == 0:
+            names.append(field.strip().split(" ", 1)[0])
+            field = ""
+        else:
+            field += ch
+    return names
