@@ -72,13 +72,12 @@ def clashes_with_stored(requests: DataFrame, stored: DataFrame, key: str, start:
         F.coalesce(F.sum("s").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("starts_before"),
         F.sum("e").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("ends_by"))
-    at_end = calendar.select(key, F.col("d").alias("_end_d"), "starts_before")
-    at_start = calendar.select(key, F.col("d").alias("_start_d"), "ends_by")
+    at_end = calendar.select(F.col(key).alias("_k1"), F.col("d").alias("_end_d"), "starts_before")
+    at_start = calendar.select(F.col(key).alias("_k2"), F.col("d").alias("_start_d"), "ends_by")
     looked = (requests
-              .join(at_end, (requests[key] == at_end[key]) & (requests[end] == at_end["_end_d"]), "left")
-              .drop(at_end[key])
-              .join(at_start, (F.col(key) == at_start[key]) & (F.col(start) == at_start["_start_d"]), "left")
-              .drop(at_start[key]))
+              .join(at_end, (F.col(key) == F.col("_k1")) & (F.col(end) == F.col("_end_d")), "left")
+              .join(at_start, (F.col(key) == F.col("_k2")) & (F.col(start) == F.col("_start_d")), "left")
+              .drop("_k1", "_k2"))
     clash = F.when(F.col(start) < F.col(end),
                    F.coalesce(F.col("starts_before"), F.lit(0)) - F.coalesce(F.col("ends_by"), F.lit(0)))
     return looked.withColumn("clashes", F.coalesce(clash, F.lit(0))).drop(
