@@ -5,33 +5,50 @@ same listing (accepting A can free C by refusing B), so it is decided by a
 sequential scan -- the only step that needs Python on the executors.  Requests
 are first cut into *islands*: maximal runs of a listing's requests whose date
 spans chain together.  Requests in different islands can never clash, so each
-island is scanned on its own, in ``applyInPandas``."""
+island is scanned on its own.  Islands are hashed into as many buckets as there
+are shuffle partitions and each bucket is one ``applyInPandas`` call, so the
+Python start-up cost is paid per bucket, not per island."""
 
 from __future__ import annotations
 
 import bisect
+import sys
 
+import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The island scan runs in the executors' Python workers; shipping this module by
+# value means they need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ADMIT_SCHEMA = "call_id long, admitted boolean"
 
 
-def _scan_island(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Admit requests in call order when they overlap no admitted request."""
-    pdf = pdf.sort_values(["called_at", "call_id"], kind="mergesort")
+def _scan_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Scan every island of one hash bucket: in call order within each island,
+    admit a request when it overlaps no request admitted before it.
+
+    Admitted spans of an island are disjoint, so they are kept sorted by start
+    and only the last span starting before the request's end can overlap it."""
+    pdf = pdf.sort_values(["_key", "island", "called_at", "call_id"], kind="mergesort")
+    admitted = np.zeros(len(pdf), dtype=bool)
+    current = None
     starts: list = []
     ends: list = []
-    out = []
-    for call_id, s, e in zip(pdf["call_id"], pdf["check_in"], pdf["check_out"]):
-        i = bisect.bisect_left(starts, e)
-        clash = i > 0 and ends[i - 1] > s
-        if not clash:
-            starts.insert(i, s)
-            ends.insert(i, e)
-        out.append((int(call_id), not clash))
-    return pd.DataFrame(out, columns=["call_id", "admitted"])
+    rows = zip(pdf["_key"].to_numpy(), pdf["island"].to_numpy(),
+               pdf["check_in"].to_numpy(), pdf["check_out"].to_numpy())
+    for i, (key, island, s, e) in enumerate(rows):
+        if (key, island) != current:
+            current, starts, ends = (key, island), [], []
+        j = bisect.bisect_left(starts, e)
+        if j == 0 or ends[j - 1] <= s:
+            starts.insert(j, s)
+            ends.insert(j, e)
+            admitted[i] = True
+    return pd.DataFrame({"call_id": pdf["call_id"].to_numpy(dtype="int64"), "admitted": admitted})
 
 
 def islands(requests: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -52,4 +69,8 @@ def admit_in_order(requests: DataFrame, key: str = "property_id", start: str = "
     already free of stored stays; columns ``called_at`` and ``call_id`` give the
     call order."""
     cut = islands(requests.select("call_id", "called_at", key, start, end), key, start, end)
-    return cut.groupBy(key, "island").applyInPandas(_scan_island, ADMIT_SCHEMA)
+    buckets = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = cut.select("call_id", "called_at", F.col(key).alias("_key"), "island",
+                     F.col(start).alias("check_in"), F.col(end).alias("check_out"),
+                     F.pmod(F.hash(key, "island"), F.lit(buckets)).alias("_bucket"))
+    return cut.groupBy("_bucket").applyInPandas(_scan_bucket, ADMIT_SCHEMA)
