@@ -20,8 +20,14 @@ from tallyspark.operators.relational import count_at_least, top_k, top_k_ranked,
 from tallyspark.tables import distinct_rows, read_table
 
 
-def _t(spark: SparkSession, root: str, name: str, dedupe: bool = True) -> DataFrame:
+def _t(spark: SparkSession, root: str, name: str, dedupe: bool = True, where=None) -> DataFrame:
+    """Read a table, apply a row filter, then keep one copy of exact repeats.
+
+    Copies of a row are identical, so a filter keeps all of them or none; it is
+    applied first so that it reaches the Parquet scan."""
     df = read_table(spark, root, name)
+    if where is not None:
+        df = df.filter(where)
     return distinct_rows(df, name) if dedupe else df
 
 
@@ -33,8 +39,8 @@ def _utc(y: int, m: int = 1, d: int = 1) -> dt.datetime:
 
 def top_reviewed_properties(spark: SparkSession, root: str, year: int = 2024, k: int = 7) -> DataFrame:
     """The listing names with the most reviews written in one UTC year."""
-    reviews = _t(spark, root, "reviews").filter(
-        (F.col("created_at") >= F.lit(_utc(year))) & (F.col("created_at") < F.lit(_utc(year + 1))))
+    reviews = _t(spark, root, "reviews", where=(F.col("created_at") >= F.lit(_utc(year)))
+                 & (F.col("created_at") < F.lit(_utc(year + 1))))
     per_listing = reviews.groupBy("property_id").agg(F.count("*").alias("n"))
     named = per_listing.join(_t(spark, root, "listings", False).select("property_id", "name"), "property_id")
     per_name = named.groupBy(F.col("name").alias("property_name")).agg(F.sum("n").alias("total_reviews"))
@@ -70,7 +76,7 @@ GROUP BY l.name
 
 def top_confirmed_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The listing names earning most from confirmed bookings."""
-    bookings = _t(spark, root, "bookings").filter(norm_status("status") == "confirmed")
+    bookings = _t(spark, root, "bookings", where=norm_status("status") == "confirmed")
     per_listing = bookings.groupBy("property_id").agg(F.sum("total_price").alias("t"))
     named = per_listing.join(_t(spark, root, "listings", False).select("property_id", "name"), "property_id")
     per_name = named.groupBy(F.col("name").alias("property_name")).agg(
@@ -89,7 +95,7 @@ GROUP BY l.name ORDER BY total_earned DESC, property_name LIMIT 10
 def top_host_per_year(spark: SparkSession, root: str) -> DataFrame:
     """Per check-in year, the owner or owners whose listings earned most from
     confirmed or paid bookings."""
-    bookings = _t(spark, root, "bookings").filter(norm_status("status").isin("confirmed", "paid"))
+    bookings = _t(spark, root, "bookings", where=norm_status("status").isin("confirmed", "paid"))
     per_listing = bookings.groupBy(F.year("check_in").alias("year"), "property_id").agg(
         F.sum("total_price").alias("t"))
     owned = per_listing.join(_t(spark, root, "listings", False).select("property_id", "owner_id"),
@@ -109,8 +115,7 @@ SELECT * FROM r WHERE revenue = (SELECT MAX(revenue) FROM r r2 WHERE r2.year = r
 
 def overlapping_bookings(spark: SparkSession, root: str) -> DataFrame:
     """Per listing, overlapping pairs of active bookings and bookings that clash."""
-    active = _t(spark, root, "bookings").filter(
-        F.coalesce(norm_status("status") != "cancelled", F.lit(True)))
+    active = _t(spark, root, "bookings", where=F.coalesce(norm_status("status") != "cancelled", F.lit(True)))
     return overlap_summary(active, "property_id", "check_in", "check_out", "booking_id")
 
 
@@ -171,7 +176,7 @@ SELECT COUNT(*) AS users FROM (SELECT user_id FROM (SELECT DISTINCT * FROM revie
 
 def latest_reviews_of_user(spark: SparkSession, root: str, user_id: int = 1) -> DataFrame:
     """A user's three most recent reviews, newest first (null dates last)."""
-    reviews = _t(spark, root, "reviews").filter(F.col("user_id") == user_id)
+    reviews = _t(spark, root, "reviews", where=F.col("user_id") == user_id)
     order = [F.col("created_at").desc_nulls_last(), F.col("review_id").desc()]
     ranked = top_k_ranked(reviews, order, 3)
     return ranked.select(F.col("position").cast("int"), "review_id", "property_id", "rating",
@@ -347,7 +352,7 @@ SELECT MIN(payment_date) AS first_payment, MAX(payment_date) AS last_payment FRO
 
 def mean_payment_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Mean payment amount per calendar month (UTC), years pooled, by English name."""
-    payments = _t(spark, root, "payments").filter(F.col("payment_date").isNotNull())
+    payments = _t(spark, root, "payments", where=F.col("payment_date").isNotNull())
     per_month = payments.groupBy(utc_month("payment_date").alias("m")).agg(
         (F.sum("amount").cast("double") / F.count("*")).alias("avg_amount"))
     return per_month.select(month_name_en("m").alias("month_name"), "avg_amount")

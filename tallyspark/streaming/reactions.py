@@ -32,8 +32,10 @@ def low_rating_alerts(reviews: DataFrame, listings: DataFrame, max_rating: int =
     """Forward the comment of each distinct review rated 1..``max_rating`` to
     the listing owner."""
     owners = listings.select("property_id", F.col("owner_id").alias("receiver_id"))
-    low = (reviews.dropDuplicates(["review_id"])
-           .filter(F.col("rating").between(1, max_rating) & F.col("comment").isNotNull()))
+    # copies of an insert are identical, so filtering first is exact and keeps
+    # only alerting reviews in the de-duplication state
+    low = (reviews.filter(F.col("rating").between(1, max_rating) & F.col("comment").isNotNull())
+           .dropDuplicates(["review_id"]))
     return low.join(owners, "property_id").select(
         "review_id", F.col("user_id").alias("sender_id"), "receiver_id", "property_id",
         F.col("comment").alias("content"), F.col("created_at").alias("sent_at"))
@@ -44,9 +46,11 @@ def refill_requests(lines: DataFrame, products: DataFrame) -> DataFrame:
     product under ``REFILL_FLOOR``; stock is never lowered, so every line is
     compared with the stored stock."""
     stock = products.select("product_code", "quantity_in_stock")
-    fresh = lines.dropDuplicates()
-    return (fresh.join(stock, "product_code")
-            .filter(F.col("quantity_in_stock") - F.col("quantity_ordered") < REFILL_FLOOR)
+    low = (lines.join(stock, "product_code")
+           .filter(F.col("quantity_in_stock") - F.col("quantity_ordered") < REFILL_FLOOR)
+           .dropDuplicates(["order_number", "product_code", "quantity_ordered", "price_each",
+                            "order_line_number"]))
+    return (low
             .select("order_number", "product_code", "quantity_ordered", "order_line_number",
                     F.lit(REFILL_QUANTITY).alias("quantity"),
                     F.current_timestamp().alias("requested_at")))
