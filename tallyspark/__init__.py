@@ -9,7 +9,8 @@ Sub-packages:
   upserts, key checks, document validation).
 * ``sources``    -- readers for JSON documents and SQL ``INSERT`` dumps.
 * ``streaming``  -- Structured Streaming jobs that react to inserted rows.
-* ``plans``      -- helpers that inspect physical plans and guard broadcasts.
+* ``plans``      -- helpers that inspect physical plans (pushed filters, read
+  schemas, shuffles, Cartesian products, row-at-a-time Python).
 * ``jobs``       -- the named reports and jobs bound to the lodging, wholesale and
   sales tables; each takes ``(spark, root)`` where ``root`` holds one Parquet file
   per table.

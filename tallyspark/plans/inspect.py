@@ -1,5 +1,5 @@
 """Helpers that read a DataFrame's plan through ``DataFrame.explain`` and
-answer the questions a reviewer asks of it: did the filter reach the Parquet
+answer the questions one asks of a plan: did the filter reach the Parquet
 scan, which columns does each scan read, is there a Cartesian product or a
 row-at-a-time Python step, how many shuffles are there."""
 

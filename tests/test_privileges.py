@@ -39,3 +39,34 @@ def test_audit_reads_whole_log(spark, root):
     out = pv.privilege_audit(spark, root)
     assert out.count() > 0
     assert set(out.columns) == {"call_id", "actor", "role", "privilege", "database", "table_name", "column_name"}
+
+
+def _covers(rule, privilege, database, table, column):
+    _, r_priv, r_db, r_table, r_col = rule
+    return ((r_priv == "ALL" or r_priv == privilege) and r_db == database
+            and (r_table is None or r_table == table) and (r_col is None or r_col == column))
+
+
+def test_audit_matches_brute_force_over_whole_log(spark, root):
+    from tallyspark.tables import distinct_rows, read_table
+
+    out = pv.privilege_audit(spark, root)
+    got = sorted((r.call_id, r.privilege, r.table_name, r.column_name) for r in out.collect())
+
+    roles = pv.DEFAULT_ROLES
+    closure = pv.role_closure(roles, pv.DEFAULT_INCLUDES)
+    calls = distinct_rows(read_table(spark, root, "procedure_calls"), "procedure_calls").collect()
+    want = []
+    for c in calls:
+        actor = c.user_id if c.user_id is not None else c.customer_number
+        role = None if actor is None else roles[actor % len(roles)]
+        for priv, db, table, column in pv.PROCEDURE_PRIVILEGES.get(c.procedure, []):
+            covered = any(
+                _covers(g, priv, db, table, column)
+                and not any(rv[0] == src and _covers(rv, priv, db, table, column) for rv in pv.DEFAULT_REVOKES)
+                for r, src in closure if r == role
+                for g in pv.DEFAULT_GRANTS if g[0] == src)
+            if not covered:
+                want.append((c.call_id, priv, table, column))
+    assert got == sorted(want)
+    assert len(want) > 0

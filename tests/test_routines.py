@@ -78,3 +78,35 @@ def test_replay_resumes(spark, root, tmp_path):
     again = sorted(rt.replay_procedure_calls(spark, root, base=base).collect())
     assert first == again
     assert {r.procedure for r in first} == {"add_new_booking", "process_payment", "update_credit"}
+
+
+def test_admission_state_crosses_arrow_batches(spark):
+    """Many small batches and two partitions: islands span batch boundaries and
+    the scan must carry its state across them."""
+    import datetime as dt
+    import random
+    from tallyspark.operators.admission import admit_in_order
+
+    rng = random.Random(7)
+    base, rows = dt.date(2024, 1, 1), []
+    for call in range(1, 1501):
+        s = rng.randrange(0, 300)
+        # made-up requests for three listings, one of them hot
+        rows.append((call, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=rng.randrange(5000)),
+                     rng.choice([1, 1, 1, 1, 2, 3]), base + dt.timedelta(s),
+                     base + dt.timedelta(s + rng.randrange(1, 15))))
+    want, taken = {}, {}
+    for call, at, key, s, e in sorted(rows, key=lambda r: (r[1], r[0])):
+        ok = not any(a < e and s < b for a, b in taken.get(key, []))
+        if ok:
+            taken.setdefault(key, []).append((s, e))
+        want[call] = ok
+    req = spark.createDataFrame(rows, "call_id long, called_at timestamp, property_id long, "
+                                      "check_in date, check_out date")
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        got = {r.call_id: r.admitted for r in admit_in_order(req, partitions=2).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    assert got == want
