@@ -82,12 +82,12 @@ def admit_in_order(requests: DataFrame, key: str = "property_id", start: str = "
                    end: str = "check_out", partitions: int | None = None) -> DataFrame:
     """``(call_id, admitted)`` for non-empty requests (``start < end``) that are
     already free of stored stays; columns ``called_at`` and ``call_id`` give the
-    call order.  ``partitions`` (default: the shuffle partition count) sets how
-    many tasks share the islands."""
+    call order.  ``partitions`` fixes how many tasks share the islands; by
+    default adaptive execution sizes them from the shuffled data."""
     cut = islands(requests.select("call_id", "called_at", key, start, end), key, start, end)
-    n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cut = cut.select("call_id", "called_at", F.col(key).alias("_key"), "island",
                      F.unix_date(F.col(start)).alias("_s"), F.unix_date(F.col(end)).alias("_e"))
-    ordered = (cut.repartition(n, "_key", "island")
-               .sortWithinPartitions("_key", "island", "called_at", "call_id"))
+    spread = (cut.repartition(partitions, "_key", "island") if partitions
+              else cut.repartition("_key", "island"))
+    ordered = spread.sortWithinPartitions("_key", "island", "called_at", "call_id")
     return ordered.mapInPandas(_scan_sorted, ADMIT_SCHEMA)
