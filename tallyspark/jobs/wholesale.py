@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.logic import bands, first_match
 from tallyspark.jobs._store import store, store_and_read
 from tallyspark.operators.relational import arg_max, top_k
+from tallyspark.session import written
 from tallyspark.tables import read_table
 
 
@@ -592,28 +594,28 @@ FROM purchase_orders o LEFT JOIN accounts a ON a.customer_number = o.customer_nu
 
 # --- reporting chain -----------------------------------------------------------------------
 
-def subtree_pairs(employees: DataFrame, max_depth: int = 64) -> DataFrame:
+def subtree_pairs(employees: DataFrame) -> DataFrame:
     """``(top, member)`` for every employee and everyone in their reporting
     subtree, themselves included.
 
     Built level by level: each round joins the newest members to their direct
-    reports.  Each round is checkpointed to cut lineage, and the loop stops when
-    a round adds nobody (so a reporting cycle ends too).  A ``reports_to`` naming
-    no employee simply has no parent row."""
+    reports and keeps the pairs not seen before.  Each round's pairs are written
+    as a table, which cuts lineage, and the loop stops when a round adds
+    nobody, so it ends on a tree of any depth and on a reporting cycle too.  A
+    ``reports_to`` naming no employee simply has no parent row."""
     edges = employees.select(F.col("reports_to").alias("top"),
                              F.col("employee_number").alias("member")).filter(F.col("top").isNotNull())
-    pairs = employees.select(F.col("employee_number").alias("top"),
-                             F.col("employee_number").alias("member")).distinct().checkpoint()
-    frontier = pairs
-    for _ in range(max_depth):
+    levels = [written(employees.select(F.col("employee_number").alias("top"),
+                                       F.col("employee_number").alias("member")).distinct(), "subtree")]
+    while True:
+        frontier = levels[-1]
         step = (frontier.alias("f").join(edges.alias("e"), F.col("f.member") == F.col("e.top"))
                 .select(F.col("f.top").alias("top"), F.col("e.member").alias("member")))
-        fresh = step.join(pairs, ["top", "member"], "left_anti").distinct().checkpoint()
+        known = reduce(DataFrame.unionByName, levels)
+        fresh = written(step.join(known, ["top", "member"], "left_anti").distinct(), "subtree")
         if fresh.isEmpty():
-            break
-        pairs = pairs.unionByName(fresh).checkpoint()
-        frontier = fresh
-    return pairs
+            return known
+        levels.append(fresh)
 
 
 def management_chain_sales(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.operators.quality import key_text
+from tallyspark.session import written
 
 
 @dataclass
@@ -78,20 +79,24 @@ def load_with_quarantine(tables: dict[str, DataFrame], specs: Sequence[TableSpec
 
 
 def _resolve_self_reference(df: DataFrame, violations: DataFrame, col: str, pcol: str,
-                            id_col: str, max_rounds: int = 64) -> DataFrame:
+                            id_col: str) -> DataFrame:
     """Add ``foreign_key`` violations for rows whose ``col`` names a missing row
-    or, transitively, a rejected one.  Each round is checkpointed."""
+    or, transitively, a rejected one.  Each round rejects the children of the
+    rows rejected in the round before; its rows are written as a table, which
+    cuts lineage, and the loop ends when a round rejects nobody (a cycle ends
+    too, as a row is rejected once)."""
     ids = df.select(F.col(pcol).alias(col)).distinct()
     missing = df.filter(F.col(col).isNotNull()).join(ids, col, "left_anti").select("_k", id_col)
-    rejected = (violations.select("_k").distinct().join(df.select("_k", id_col), "_k")
-                .unionByName(missing).distinct().checkpoint())
-    for _ in range(max_rounds):
-        bad_parents = rejected.select(F.col(id_col).alias(col)).distinct()
-        fresh = (df.join(bad_parents, col, "left_semi").select("_k", id_col)
-                 .join(rejected, ["_k", id_col], "left_anti").distinct().checkpoint())
+    rounds = [written(violations.select("_k").distinct().join(df.select("_k", id_col), "_k")
+                      .unionByName(missing).distinct(), "rejected")]
+    while True:
+        rejected = reduce(DataFrame.unionByName, rounds)
+        bad_parents = rounds[-1].select(F.col(id_col).alias(col)).distinct()
+        fresh = written(df.join(bad_parents, col, "left_semi").select("_k", id_col)
+                        .join(rejected, ["_k", id_col], "left_anti").distinct(), "rejected")
         if fresh.isEmpty():
             break
-        rejected = rejected.unionByName(fresh).checkpoint()
+        rounds.append(fresh)
     bad_parents = rejected.select(F.col(id_col).alias(col)).distinct()
     fk = (df.join(bad_parents, col, "left_semi").select("_k")
           .unionByName(missing.select("_k"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC calendar arithmetic and adaptive execution
 #: (partition coalescing and skew-join splitting for hot keys).
@@ -51,3 +51,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder path below :func:`checkpoint_root` for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder below :func:`checkpoint_root` and
+    read it back.  This cuts lineage in one job (``checkpoint()`` computes its
+    input twice: once for the action and once to write it) and survives the
+    loss of any executor.  Row order and partitioning are not kept; use
+    ``checkpoint()`` where they matter."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
