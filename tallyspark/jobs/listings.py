@@ -114,6 +114,23 @@ WHERE address.country = 'Aldoria'
 """
 
 
+def host_listings(spark: SparkSession, root: str, owner_id: int = 1) -> DataFrame:
+    """One host's listings with id, name, nightly price and the amenities array
+    as stored, plus how many distinct amenities it names (nulls and repeats
+    aside).  The owner filter reaches the Parquet scan."""
+    listings = read_table(spark, root, "listings").filter(F.col("owner_id") == owner_id)
+    distinct = F.array_distinct(F.array_compact(F.coalesce("amenities", F.array().cast("array<string>"))))
+    return listings.select("property_id", "name", "price_per_night", "amenities",
+                           F.size(distinct).alias("amenity_count"))
+
+
+HOST_LISTINGS_SQL = """
+SELECT property_id, name, price_per_night, amenities,
+       CAST(len(list_distinct(coalesce(amenities, []::VARCHAR[]))) AS INTEGER) AS amenity_count
+FROM listings WHERE owner_id = 1
+"""
+
+
 # --- review scores -------------------------------------------------------------
 
 def rating_by_country(spark: SparkSession, root: str) -> DataFrame:

@@ -466,3 +466,35 @@ FROM users u LEFT JOIN (
          check_out := check_out, status := status) ORDER BY booking_id) AS bookings
   FROM (SELECT DISTINCT * FROM bookings) GROUP BY user_id) b ON b.user_id = u.user_id
 """
+
+
+def host_reviews_in_period(spark: SparkSession, root: str, owner_id: int = 1,
+                           start: dt.datetime = _utc(2024), end: dt.datetime = _utc(2025)) -> DataFrame:
+    """One host's listings, each with the reviews written in ``[start, end)``
+    nested as an array ordered by time then id (``[]`` when none), and the
+    host's name.  Both filters reach the Parquet scans; the reviews are cut to
+    the host's listings by a semi-join before they are grouped."""
+    listings = read_table(spark, root, "listings").filter(F.col("owner_id") == owner_id).select(
+        "property_id", "name", "owner_id")
+    host = (read_table(spark, root, "users").filter(F.col("user_id") == owner_id)
+            .select(F.col("user_id").alias("owner_id"), F.col("name").alias("host_name")))
+    reviews = (_t(spark, root, "reviews", where=(F.col("created_at") >= F.lit(start))
+                  & (F.col("created_at") < F.lit(end)))
+               .join(listings.select("property_id"), "property_id", "left_semi"))
+    docs = embed_many(listings, reviews, "property_id",
+                      ["review_id", "user_id", "rating", "comment", "created_at"],
+                      ["created_at", "review_id"], "reviews")
+    return docs.join(host, "owner_id", "left").select("property_id", "name", "host_name", "reviews")
+
+
+HOST_REVIEWS_IN_PERIOD_SQL = """
+SELECT l.property_id, l.name, u.name AS host_name, coalesce(r.reviews, []) AS reviews
+FROM listings l LEFT JOIN users u ON u.user_id = l.owner_id
+LEFT JOIN (
+  SELECT property_id, list(struct_pack(review_id := review_id, user_id := user_id, rating := rating,
+         comment := comment, created_at := created_at) ORDER BY created_at, review_id) AS reviews
+  FROM (SELECT DISTINCT * FROM reviews)
+  WHERE created_at >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND created_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+  GROUP BY property_id) r ON r.property_id = l.property_id
+WHERE l.owner_id = 1
+"""

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyspark.functions.arrays import array_stats, fold_sum
 from tallyspark.functions.logic import bands, first_match
 from tallyspark.jobs._store import store, store_and_read
 from tallyspark.operators.relational import arg_max, top_k
@@ -479,10 +480,10 @@ WHERE s.share >= 0.04 ORDER BY s.units DESC, s.product_code LIMIT 10
 
 # --- nested documents -------------------------------------------------------------------
 
-def purchase_order_documents(spark: SparkSession, root: str) -> DataFrame:
-    """One nested document per purchase order: the account as a struct (null if
-    unknown) and its sorted, de-duplicated lines (empty when none).  Written as
-    a nested table."""
+def order_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase orders as nested documents: the account as a struct (null if
+    unknown) and the distinct lines sorted by line number (empty when none).
+    Lines are grouped per order, whose size is bounded by an order's lines."""
     orders = read_table(spark, root, "purchase_orders").select(
         "order_number", "order_date", "status", "customer_number")
     accounts = read_table(spark, root, "accounts").select(
@@ -495,7 +496,13 @@ def purchase_order_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = (orders.join(accounts, "customer_number", "left").join(lines, "order_number", "left")
             .select("order_number", "order_date", "status", "customer",
                     F.coalesce("lines", empty).alias("lines")))
-    return store_and_read(docs, "purchase_order_documents")
+    return docs
+
+
+def purchase_order_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One nested document per purchase order (:func:`order_documents`),
+    written as a nested table."""
+    return store_and_read(order_documents(spark, root), "purchase_order_documents")
 
 
 PURCHASE_ORDER_DOCUMENTS_SQL = """
@@ -511,6 +518,50 @@ LEFT JOIN (SELECT order_number, list(struct_pack(order_line_number := order_line
 """
 
 
+#: Quantity from which an order line counts as large.
+LARGE_LINE = 50
+
+
+def document_line_stats(docs: DataFrame, large: int = LARGE_LINE) -> DataFrame:
+    """Per order document, figures read off its nested ``lines`` array in place:
+    line count, largest, smallest, total and mean quantity, the order value
+    folded over quantity times price, the first and last product in line order,
+    and whether any single line is large.  Nothing is regrouped, so the step
+    is one projection over the documents."""
+    qty = array_stats(F.col("lines.quantity_ordered"))
+    value = fold_sum(F.col("lines"), lambda e: e["quantity_ordered"] * e["price_each"], "decimal(22,2)")
+    return docs.select(
+        "order_number", F.size("lines").alias("line_count"), qty["max"].alias("max_qty"),
+        qty["min"].alias("min_qty"), qty["sum"].alias("sum_qty"), qty["mean"].alias("mean_qty"),
+        value.alias("order_value"),
+        F.get(F.col("lines"), 0)["product_code"].alias("first_product"),
+        F.get(F.col("lines"), F.size("lines") - 1)["product_code"].alias("last_product"),
+        F.exists("lines", lambda e: e["quantity_ordered"] >= large).alias("has_large_line"))
+
+
+def order_document_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per purchase order, statistics of the lines nested in its document,
+    computed on the array itself (see :func:`document_line_stats`)."""
+    return document_line_stats(order_documents(spark, root))
+
+
+ORDER_DOCUMENT_STATS_SQL = """
+WITH s AS (
+  SELECT order_number, COUNT(*) AS line_count, MAX(quantity_ordered) AS max_qty, MIN(quantity_ordered) AS min_qty,
+         SUM(quantity_ordered) AS sum_qty, AVG(quantity_ordered) AS mean_qty,
+         SUM(quantity_ordered * price_each) AS order_value,
+         arg_min(product_code, (order_line_number, product_code, quantity_ordered, price_each)) AS first_product,
+         arg_max(product_code, (order_line_number, product_code, quantity_ordered, price_each)) AS last_product,
+         bool_or(quantity_ordered >= 50) AS has_large_line
+  FROM (SELECT DISTINCT * FROM orderdetails) GROUP BY order_number)
+SELECT o.order_number, CAST(coalesce(s.line_count, 0) AS INTEGER) AS line_count, s.max_qty, s.min_qty,
+       CAST(coalesce(s.sum_qty, 0) AS BIGINT) AS sum_qty, s.mean_qty,
+       CAST(coalesce(s.order_value, 0) AS DECIMAL(22,2)) AS order_value, s.first_product, s.last_product,
+       coalesce(s.has_large_line, false) AS has_large_line
+FROM purchase_orders o LEFT JOIN s ON s.order_number = o.order_number
+"""
+
+
 def order_product_names(spark: SparkSession, root: str) -> DataFrame:
     """Each order's product codes in line order, with the product names in the
     same positions (null for unknown codes)."""

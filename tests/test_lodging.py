@@ -36,6 +36,8 @@ CASES = [
     (lodging.payment_date_extent, lodging.PAYMENT_DATE_EXTENT_SQL),
     (lodging.mean_payment_by_month, lodging.MEAN_PAYMENT_BY_MONTH_SQL),
     (lodging.month_names_es, lodging.MONTH_NAMES_ES_SQL),
+    (listings.host_listings, listings.HOST_LISTINGS_SQL),
+    (lodging.host_reviews_in_period, lodging.HOST_REVIEWS_IN_PERIOD_SQL),
 ]
 
 

@@ -28,9 +28,32 @@ CASES = [
     (w.restrict_product_delete, w.RESTRICT_PRODUCT_DELETE_SQL),
     (w.renumber_accounts, w.RENUMBER_ACCOUNTS_SQL),
     (w.management_chain_sales, w.MANAGEMENT_CHAIN_SALES_SQL),
+    (w.order_document_stats, w.ORDER_DOCUMENT_STATS_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, root, job, sql):
     assert_same(job(spark, root), sql, root)
+
+
+def test_document_stats_agree_with_flat_grouping(spark, root):
+    """The figures read off each document's array equal those of grouping the
+    flat order lines."""
+    nested = w.order_document_stats(spark, root).select("order_number", "max_qty", "min_qty", "sum_qty", "mean_qty")
+    flat = w.order_line_quantity_stats(spark, root)
+    assert nested.exceptAll(flat).isEmpty() and flat.exceptAll(nested).isEmpty()
+
+
+def test_array_stats_edge_rows(spark):
+    from pyspark.sql import functions as F
+    from tallyspark.functions.arrays import array_stats, fold_sum
+
+    rows = [(1, [3, None, 5]), (2, []), (3, None), (4, [None]), (5, [7])]
+    df = spark.createDataFrame(rows, "id int, xs array<int>")
+    out = df.select("id", array_stats(F.col("xs")).alias("s"),
+                    fold_sum(F.col("xs"), lambda x: x * 2, "long").alias("twice"))
+    got = {r.id: (tuple(r.s), r.twice) for r in out.collect()}
+    assert got == {1: ((2, 5, 3, 8, 4.0), 16), 2: ((0, None, None, 0, None), 0),
+                   3: ((0, None, None, 0, None), 0), 4: ((0, None, None, 0, None), 0),
+                   5: ((1, 7, 7, 7, 7.0), 14)}
