@@ -498,3 +498,32 @@ LEFT JOIN (
   GROUP BY property_id) r ON r.property_id = l.property_id
 WHERE l.owner_id = 1
 """
+
+
+def with_min_reviews(docs: DataFrame, min_reviews: int, field: str = "reviews") -> DataFrame:
+    """Documents whose ``field`` array holds at least ``min_reviews`` elements
+    (a positional-existence test on the array); a null array never qualifies."""
+    return docs.filter(F.coalesce(F.size(field) >= min_reviews, F.lit(False)))
+
+
+def listings_with_many_reviews(spark: SparkSession, root: str, min_reviews: int = 5) -> DataFrame:
+    """Listing documents whose embedded reviews number at least ``min_reviews``,
+    with the count and the review ids in document order (created_at with nulls
+    first, then id).  The documents are built from the listings and reviews
+    tables as in :func:`listing_review_documents`, then filtered on the array
+    length, row by row."""
+    listings = read_table(spark, root, "listings").select("property_id", "name")
+    docs = embed_many(listings, _t(spark, root, "reviews"), "property_id",
+                      ["review_id", "created_at"], ["created_at", "review_id"], "reviews")
+    return with_min_reviews(docs, min_reviews).select(
+        "property_id", "name", F.size("reviews").alias("review_count"),
+        F.col("reviews.review_id").alias("review_ids"))
+
+
+LISTINGS_WITH_MANY_REVIEWS_SQL = """
+SELECT l.property_id, l.name, CAST(len(r.ids) AS INTEGER) AS review_count, r.ids AS review_ids
+FROM listings l JOIN (
+  SELECT property_id, list(review_id ORDER BY created_at NULLS FIRST, review_id) AS ids
+  FROM (SELECT DISTINCT * FROM reviews) GROUP BY property_id) r ON r.property_id = l.property_id
+WHERE len(r.ids) >= 5
+"""

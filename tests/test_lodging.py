@@ -38,9 +38,18 @@ CASES = [
     (lodging.month_names_es, lodging.MONTH_NAMES_ES_SQL),
     (listings.host_listings, listings.HOST_LISTINGS_SQL),
     (lodging.host_reviews_in_period, lodging.HOST_REVIEWS_IN_PERIOD_SQL),
+    (lodging.listings_with_many_reviews, lodging.LISTINGS_WITH_MANY_REVIEWS_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, root, job, sql):
     assert_same(job(spark, root), sql, root)
+
+
+def test_min_reviews_on_built_documents(spark):
+    docs = spark.createDataFrame(
+        [(1, [10, 11, 12]), (2, [10]), (3, []), (4, None), (5, [None, None])],
+        "property_id long, reviews array<long>")
+    kept = lodging.with_min_reviews(docs, 2).select("property_id").collect()
+    assert sorted(r.property_id for r in kept) == [1, 5]
