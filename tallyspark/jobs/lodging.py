@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import month_name_en, month_name_es, utc_month, utc_year
@@ -381,34 +381,56 @@ FROM (SELECT DISTINCT booking_id, check_in FROM bookings)
 
 # --- approximate reports ----------------------------------------------------------------
 
-def approx_distinct_guests_by_market(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct guests per market (HyperLogLog++, relative standard
-    deviation ``rsd``; 0.01 keeps estimates within 5% of the exact count).
+def approx_distinct_guests_by_market(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct guests per market from HyperLogLog sketches with
+    ``2**lg_k`` buckets (relative standard error about ``1.04 / 2**(lg_k/2)``,
+    0.8% at the default, so estimates stay within 5% of the exact count).
 
-    Bookings are first reduced to distinct (listing, guest) pairs map-side, then
-    sketched per market, so a hot market only merges fixed-size sketches."""
+    Bookings are sketched per listing first, a partial-then-final aggregate that
+    merges a hot listing's rows map-side, so the join to listings meets one
+    fixed-size sketch per listing.  The sketches of a market's listings are then
+    unioned and estimated.  Repeated rows do not change a sketch."""
     listings = read_table(spark, root, "listings").select(
         "property_id", F.col("address.market").alias("market")).filter(F.col("market").isNotNull())
-    bookings = read_table(spark, root, "bookings").select("property_id", "user_id")
-    joined = bookings.join(listings, "property_id")
+    per_listing = (read_table(spark, root, "bookings").groupBy("property_id")
+                   .agg(F.hll_sketch_agg("user_id", lg_k).alias("guests")))
+    joined = per_listing.join(listings, "property_id")
     return joined.groupBy("market").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("estimated_guests"))
+        F.hll_sketch_estimate(F.hll_union_agg("guests")).cast("double").alias("estimated_guests"))
 
 
-def approx_stay_length_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of stay nights per listing country,
-    with the exact number of stays.  ``percentile_approx`` keeps rank error
-    within ``1 / accuracy`` of n."""
+def approx_stay_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th percentile of stay nights per listing country, with the
+    number of stays.  The quantiles are read off an exact histogram, so their
+    ranks are exact (within any stated rank error).
+
+    Stays are counted per (listing, nights) before the join to listings, so a
+    hot listing is reduced map-side and the join meets one row per listing and
+    stay length.  The histogram per country has one row per distinct stay
+    length, which the calendar bounds, and a running count over it gives each
+    length's rank; the quantile is the first length whose running count reaches
+    ``q * n``."""
     listings = read_table(spark, root, "listings").select(
         "property_id", F.col("address.country").alias("country")).filter(F.col("country").isNotNull())
     stays = (_t(spark, root, "bookings")
              .select("property_id", F.datediff("check_out", "check_in").alias("nights"))
              .filter(F.col("nights") > 0))
-    joined = stays.join(listings, "property_id")
-    q = F.percentile_approx("nights", [0.5, 0.9], accuracy)
-    return (joined.groupBy("country").agg(F.count("*").alias("stays"), q.alias("q"))
-            .select("country", "stays", F.col("q")[0].cast("int").alias("p50"),
-                    F.col("q")[1].cast("int").alias("p90")))
+    per_listing = stays.groupBy("property_id", "nights").agg(F.count("*").alias("n"))
+    hist = (per_listing.join(listings, "property_id")
+            .groupBy("country", "nights").agg(F.sum("n").alias("n")))
+    w = Window.partitionBy("country").orderBy("nights")
+    ranked = hist.select("country", "nights", "n",
+                         F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("upto"))
+
+    def first_reaching(q: float) -> F.Column:
+        return F.min(F.when(F.col("upto") >= F.col("stays") * q, F.col("nights")))
+
+    totals = hist.groupBy("country").agg(F.sum("n").alias("stays"))
+    return (ranked.join(totals, "country").groupBy("country")
+            .agg(F.max("stays").alias("stays"), first_reaching(0.5).alias("p50"),
+                 first_reaching(0.9).alias("p90"))
+            .select("country", F.col("stays").cast("long"), F.col("p50").cast("int"),
+                    F.col("p90").cast("int")))
 
 
 # --- nested documents ----------------------------------------------------------------

@@ -1,7 +1,8 @@
 import pytest
 
 from tallyspark.jobs import listings, lodging
-from tests.oracle import assert_same
+from tests.conftest import data_root
+from tests.oracle import assert_same, duck
 
 CASES = [
     (listings.top_amenities, listings.TOP_AMENITIES_SQL),
@@ -53,3 +54,59 @@ def test_min_reviews_on_built_documents(spark):
         "property_id long, reviews array<long>")
     kept = lodging.with_min_reviews(docs, 2).select("property_id").collect()
     assert sorted(r.property_id for r in kept) == [1, 5]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_guest_estimates_within_five_percent(spark, scale):
+    root = data_root(scale)
+    con = duck(root)
+    exact = dict(con.execute(
+        "SELECT l.address.market, COUNT(DISTINCT b.user_id) FROM bookings b JOIN listings l "
+        "ON b.property_id = l.property_id WHERE l.address.market IS NOT NULL GROUP BY 1").fetchall())
+    got = {r.market: r.estimated_guests for r in lodging.approx_distinct_guests_by_market(spark, root).collect()}
+    assert set(got) == set(exact)
+    for market, n in exact.items():
+        assert abs(got[market] - n) <= 0.05 * n, (market, got[market], n)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stay_length_quantile_ranks(spark, scale):
+    root = data_root(scale)
+    con = duck(root)
+    stays = con.execute(
+        "SELECT l.address.country AS country, b.check_out - b.check_in AS nights "
+        "FROM (SELECT DISTINCT * FROM bookings) b JOIN listings l ON b.property_id = l.property_id "
+        "WHERE l.address.country IS NOT NULL AND b.check_out > b.check_in").fetchall()
+    by_country = {}
+    for country, nights in stays:
+        by_country.setdefault(country, []).append(nights)
+    rows = lodging.approx_stay_length_quantiles(spark, root).collect()
+    assert {r.country for r in rows} == set(by_country)
+    for r in rows:
+        values = sorted(by_country[r.country])
+        n = len(values)
+        assert r.stays == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            below = sum(1 for x in values if x < v)
+            upto = sum(1 for x in values if x <= v)
+            assert below <= q * n + 0.01 * n and upto >= q * n - 0.01 * n, (r.country, q, v)
+
+
+def test_stay_length_quantiles_on_built_stays(spark, tmp_path):
+    # Made-up rows: one listing holds most stays, one stay is inverted and one
+    # is an exact repeat, which counts once.
+    import datetime as dt
+    from decimal import Decimal
+    from tallyspark.tables import schema
+    ten = Decimal("10.00")
+    d = dt.date(2024, 1, 1)
+    bookings = [(i, 1, i, d, d + dt.timedelta(days=1 + i % 4), ten, "paid", dt.datetime(2024, 1, 1))
+                for i in range(1, 41)]
+    bookings += [bookings[0], (99, 2, 5, d, d, ten, None, dt.datetime(2024, 1, 1)),
+                 (100, 2, 6, d, d + dt.timedelta(days=30), ten, None, dt.datetime(2024, 1, 1))]
+    listings = [(1, 7, "a", None, "m, X", ten, 2, None, None, ("X", "m", None), None),
+                (2, 7, "b", None, "m, X", ten, 2, None, None, ("X", "m", None), None)]
+    spark.createDataFrame(bookings, schema("bookings")).write.parquet(str(tmp_path / "bookings.parquet"))
+    spark.createDataFrame(listings, schema("listings")).write.parquet(str(tmp_path / "listings.parquet"))
+    row = lodging.approx_stay_length_quantiles(spark, str(tmp_path)).collect()
+    assert [(r.country, r.stays, r.p50, r.p90) for r in row] == [("X", 41, 3, 4)]
