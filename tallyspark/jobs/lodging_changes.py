@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.logic import norm_status
 from tallyspark.jobs._store import store, store_and_read
-from tallyspark.operators.changes import delete_where, flag_keys, update_where
+from tallyspark.operators.changes import delete_where, flag_keys, stamp_changes, update_one, update_where
 from tallyspark.operators.relational import top_k
 from tallyspark.tables import distinct_rows, read_table
 
@@ -206,3 +206,57 @@ SELECT p.payment_id, CASE WHEN c.booking_id IS NULL THEN p.booking_id END AS boo
        c.booking_id IS NOT NULL AS nulled
 FROM (SELECT DISTINCT * FROM payments) p LEFT JOIN c ON c.booking_id = p.booking_id
 """
+
+
+def update_first_matching_review(spark: SparkSession, root: str, rating: int = 1,
+                                 text: str = "my best comment", now=None) -> DataFrame:
+    """Rewrite one review: of the reviews with ``rating`` whose comment is
+    missing or blank, the one with the lowest id gets ``text`` as its comment
+    and ``now`` (the current instant by default) as its date.  Exact repeats
+    are kept once; the reviews are written as a new table version and returned
+    with the ``updated`` flag."""
+    reviews = distinct_rows(read_table(spark, root, "reviews"), "reviews")
+    blank = F.col("comment").isNull() | (F.trim(F.col("comment")) == "")
+    clock = F.lit(now) if now is not None else F.current_timestamp()
+    changed = update_one(reviews, (F.col("rating") == rating) & blank,
+                         {"comment": F.lit(text), "created_at": clock}, "review_id")
+    return store_and_read(changed, "reviews_updated_one").select(
+        "review_id", "rating", "comment", "created_at", "updated")
+
+
+UPDATE_FIRST_MATCHING_REVIEW_SQL = """
+WITH r AS (SELECT DISTINCT * FROM reviews),
+h AS (SELECT MIN(review_id) AS hit FROM r WHERE rating = 1 AND (comment IS NULL OR trim(comment) = ''))
+SELECT review_id, rating,
+       CASE WHEN review_id = h.hit THEN 'my best comment' ELSE comment END AS comment,
+       CASE WHEN review_id = h.hit THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' ELSE created_at END AS created_at,
+       coalesce(review_id = h.hit, false) AS updated
+FROM r, h
+"""
+
+
+def tidy_name(name: F.Column) -> F.Column:
+    """A display name with surrounding blanks removed and inner runs of
+    whitespace cut to one space."""
+    return F.trim(F.regexp_replace(name, r"\s+", " "))
+
+
+def stamp_changed_users(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Tidy every user's display name and stamp ``updated_at`` with ``now``
+    (the current instant by default) on exactly the users whose name changed;
+    unchanged users keep a null stamp.  The users are written as a new table
+    version."""
+    users = read_table(spark, root, "users").distinct()
+    tidy = tidy_name(F.col("name"))
+    changed = ~F.col("name").eqNullSafe(tidy)
+    clock = F.lit(now) if now is not None else None
+    stamped = stamp_changes(users, changed, "updated_at", clock).withColumn("name", tidy)
+    return store_and_read(stamped, "users_stamped").select("user_id", "name", "updated_at")
+
+
+STAMP_CHANGED_USERS_SQL = """
+SELECT user_id, trim(regexp_replace(name, '\\s+', ' ', 'g')) AS name,
+       CASE WHEN name IS DISTINCT FROM trim(regexp_replace(name, '\\s+', ' ', 'g'))
+            THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' END AS updated_at
+FROM (SELECT DISTINCT * FROM users)
+"""

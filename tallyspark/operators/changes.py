@@ -50,3 +50,27 @@ def flag_keys(df: DataFrame, keys: DataFrame, column: str, flag: str) -> DataFra
     ``column`` is in it (null keys never match)."""
     k = keys.select(F.col(keys.columns[0]).alias(column)).distinct().withColumn(flag, F.lit(True))
     return df.join(k, column, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def update_one(df: DataFrame, cond: Column, assignments: Mapping[str, Column | object], key: str,
+               flag: str = "updated") -> DataFrame:
+    """``updateOne``: apply ``assignments`` to the single row with the lowest
+    ``key`` among those where ``cond`` holds; no row changes when none matches.
+
+    The lowest key is a global aggregate, exactly one row, so it is broadcast
+    and every partition decides its rows locally."""
+    hit = df.filter(F.coalesce(cond, F.lit(False))).agg(F.min(key).alias("_hit"))
+    one = F.broadcast(hit.select(F.col("_hit").alias(key), F.lit(True).alias(flag)))
+    flagged = df.join(one, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return update_where(flagged, F.col(flag), assignments).select(*df.columns, flag)
+
+
+def stamp_changes(df: DataFrame, changed: Column, column: str = "updated_at",
+                  now: Column | None = None) -> DataFrame:
+    """An on-update stamp: ``column`` set to ``now`` (the current timestamp by
+    default) on rows where ``changed`` holds, null elsewhere when the column
+    is new, and kept as it was when it exists."""
+    clock = now if now is not None else F.current_timestamp()
+    hit = F.coalesce(changed, F.lit(False))
+    old = F.col(column) if column in df.columns else F.lit(None).cast("timestamp")
+    return df.withColumn(column, F.when(hit, clock).otherwise(old))

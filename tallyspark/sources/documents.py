@@ -43,3 +43,16 @@ def read_documents(spark: SparkSession, path: str, schema: StructType, accepted_
     accepted = stored.filter("ok").select(*[f.name for f in schema.fields])
     accepted.write.mode("overwrite").parquet(accepted_path)
     return spark.read.schema(schema).parquet(accepted_path)
+
+
+def append_documents(spark: SparkSession, target: str, batches, schema: StructType | None = None) -> DataFrame:
+    """``insertMany`` into a collection stored as Parquet at ``target``: each
+    batch is appended as it is, so batches may carry different fields,
+    top-level or nested.  The collection is read back with the batches'
+    schemas merged (or with ``schema`` when given); a field a document's batch
+    lacked reads as null.  Batches must agree on the type of a field they
+    share."""
+    for batch in batches:
+        batch.write.mode("append").parquet(target)
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("mergeSchema", "true")
+    return reader.parquet(target)

@@ -37,3 +37,42 @@ def test_upsert_existing_email_updates_lowest_id_only(spark):
     users = spark.createDataFrame(rows, schema("users"))
     out = {r.user_id: r.password for r in c.upsert_password(users, "dup@x.test", "new", "N").collect()}
     assert out == {3: "new", 5: "p5", 9: "p9"}
+
+
+CLOCK = __import__("datetime").datetime(2026, 1, 1, tzinfo=__import__("datetime").timezone.utc)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_update_first_matching_review_matches_sql(spark, scale):
+    from tests.conftest import data_root
+    root = data_root(scale)
+    assert_same(c.update_first_matching_review(spark, root, now=CLOCK), c.UPDATE_FIRST_MATCHING_REVIEW_SQL, root)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stamp_changed_users_matches_sql(spark, scale):
+    from tests.conftest import data_root
+    root = data_root(scale)
+    assert_same(c.stamp_changed_users(spark, root, now=CLOCK), c.STAMP_CHANGED_USERS_SQL, root)
+
+
+def test_update_one_changes_only_the_lowest_match(spark):
+    from pyspark.sql import functions as F
+    from tallyspark.operators.changes import update_one
+    # made-up rows: a null condition value, two matches and a non-match
+    rows = [(7, 1, "x"), (4, 1, "y"), (2, None, "z"), (9, 2, "w")]
+    df = spark.createDataFrame(rows, "id long, r int, t string")
+    out = {r.id: (r.t, r.updated) for r in update_one(df, F.col("r") == 1, {"t": "new"}, "id").collect()}
+    assert out == {7: ("x", False), 4: ("new", True), 2: ("z", False), 9: ("w", False)}
+    none = update_one(df, F.col("r") == 5, {"t": "new"}, "id")
+    assert sorted(r.t for r in none.collect()) == ["w", "x", "y", "z"]
+
+
+def test_stamp_keeps_existing_stamps(spark):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from tallyspark.operators.changes import stamp_changes
+    old = dt.datetime(2020, 1, 1)
+    df = spark.createDataFrame([(1, old), (2, None)], "id long, updated_at timestamp")
+    out = {r.id: r.updated_at for r in stamp_changes(df, F.col("id") == 2, now=F.lit(CLOCK)).collect()}
+    assert out[1] == old and out[2] is not None

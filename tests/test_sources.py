@@ -65,3 +65,15 @@ def test_dump_literals_and_styles(spark, tmp_path):
     ]
     rejected = [r.tuple for r in spark.read.parquet(str(tmp_path / "r")).collect()]
     assert rejected == ["('x','bad','bad','bad',NULL)"]
+
+
+def test_append_documents_with_different_fields(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from tallyspark.sources.documents import append_documents
+    # made-up documents: the second batch lacks a top-level and a nested field
+    a = spark.createDataFrame([(1, "x", (1.0, "p"))], "id long, tag string, loc struct<lat:double,kind:string>")
+    b = spark.createDataFrame([(2, (2.0,))], "id long, loc struct<lat:double>")
+    docs = append_documents(spark, str(tmp_path / "coll"), [a, b])
+    rows = {r.id: (r.tag, r.loc.lat, r.loc.kind) for r in docs.select("id", "tag", "loc").collect()}
+    assert rows == {1: ("x", 1.0, "p"), 2: (None, 2.0, None)}
+    assert docs.filter(F.col("tag").isNull()).count() == 1
