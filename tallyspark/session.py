@@ -62,3 +62,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def checkpoint_dir_if_unset(spark: SparkSession, path: str) -> str:
+    """Register ``path`` as the checkpoint folder only when the session names
+    none (neither ``spark.checkpoint.dir`` nor an earlier ``setCheckpointDir``),
+    as a test or a one-machine run does; a folder the cluster names is kept.
+    Returns the folder in use."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir() and not sc.getConf().get("spark.checkpoint.dir"):
+        sc.setCheckpointDir(path)
+    return checkpoint_root(spark)

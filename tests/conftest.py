@@ -15,7 +15,7 @@ def data_root(sf: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    from tallyspark.session import build_session
+    from tallyspark.session import build_session, checkpoint_dir_if_unset
 
     work = tempfile.mkdtemp(prefix="tallyspark-tests-")
     session = build_session(
@@ -23,12 +23,12 @@ def spark():
         app="tallyspark-tests",
         conf={
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": os.path.join(work, "checkpoints"),
-            "spark.sql.warehouse.dir": os.path.join(work, "warehouse"),
             "spark.driver.memory": "4g",
+            "spark.sql.warehouse.dir": os.path.join(work, "warehouse"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    checkpoint_dir_if_unset(session, os.path.join(work, "checkpoints"))
     yield session
     session.stop()
 
