@@ -68,8 +68,10 @@ def required_columns(table: str) -> list[str]:
 
 def check_required_fields(spark: SparkSession, root: str) -> DataFrame:
     """Every row leaving a required column null, across all tables but the
-    procedure log."""
-    parts = [null_columns(read_table(spark, root, t).distinct(), t, row_key(t), required_columns(t))
+    procedure log.  Exact repeats give identical findings, so the findings
+    are de-duplicated instead of the tables: only key and required columns are
+    read, and no whole row is shuffled."""
+    parts = [null_columns(read_table(spark, root, t), t, row_key(t), required_columns(t))
              for t in OPTIONAL]
     return _union(parts).distinct()
 
@@ -128,9 +130,11 @@ CHECK_PRIMARY_KEYS_SQL = _duck_keys()
 
 
 def check_orphan_references(spark: SparkSession, root: str) -> DataFrame:
-    """Every reference pointing to no existing parent row."""
+    """Every reference pointing to no existing parent row.  Each reference
+    reads only the child's key and reference columns; repeats are removed from
+    the findings, which are far fewer than the rows."""
     tables = {t: read_table(spark, root, t) for t in LODGING + WHOLESALE}
-    parts = [orphans(tables[c].distinct(), c, row_key(c), col, tables[p], pcol)
+    parts = [orphans(tables[c].select(*KEYS[c], col), c, row_key(c), col, tables[p], pcol)
              for c, col, p, pcol in REFERENCES]
     return _union(parts).distinct()
 
@@ -168,8 +172,9 @@ def _domain_rules(table):
 
 
 def check_value_domains(spark: SparkSession, root: str) -> DataFrame:
-    """Values outside their declared ranges and lengths (nulls pass)."""
-    parts = [rule_violations(read_table(spark, root, t).distinct(), t, row_key(t), _domain_rules(t))
+    """Values outside their declared ranges and lengths (nulls pass).  The
+    findings, not the tables, are de-duplicated."""
+    parts = [rule_violations(read_table(spark, root, t), t, row_key(t), _domain_rules(t))
              for t in DOMAINS]
     return _union(parts).distinct()
 

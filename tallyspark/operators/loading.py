@@ -43,9 +43,10 @@ def load_with_quarantine(tables: dict[str, DataFrame], specs: Sequence[TableSpec
     accepted_keys: dict[str, DataFrame] = {}
     results = []
     for spec in specs:
-        df = tables[spec.name].distinct()
+        # Both the violation checks and the accepted rows read the de-duplicated
+        # table, so it is written once instead of de-duplicated twice.
         key = key_text(spec.keys) if textual_key else F.col(spec.keys[0])
-        df = df.withColumn("_k", key)
+        df = written(tables[spec.name].distinct().withColumn("_k", key), f"{spec.name}_distinct")
         parts = []
         if spec.required:
             parts.append(df.filter(_any_null(spec.required)).select("_k", F.lit("not_null").alias("rule")))

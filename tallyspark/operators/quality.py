@@ -25,12 +25,26 @@ def null_columns(df: DataFrame, table: str, key: Column, required: Sequence[str]
                      F.explode(flags).alias("column_name"))
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A 96-bit digest of a row: xxHash64 and Murmur3 of its canonical JSON text.
+    The text names every field, so a null and a value, or values swapped
+    between fields, never produce the same input.  Equal rows give equal
+    digests; distinct rows sharing a key are merged only if both hashes
+    collide.  Counting distinct rows by digest shuffles 12 bytes per row
+    instead of whole rows.  Floating values render as text, so ``-0.0`` and
+    ``0.0`` differ here."""
+    text = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+    return F.struct(F.xxhash64(text).alias("x"), F.hash(text).alias("m"))
+
+
 def shared_keys(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
     """``(table_name, row_key, rows)`` for key values held by two or more
-    distinct rows; rows with a null key part are ignored."""
+    distinct rows; rows with a null key part are ignored.  Rows are told apart
+    by their digest, so only keys and digests are shuffled."""
     present = df.filter(F.lit(True) if not keys else
                         F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
-    counts = present.distinct().groupBy(*keys).agg(F.count("*").alias("rows")).filter(F.col("rows") > 1)
+    versions = present.select(*keys, row_digest(present).alias("_row")).distinct()
+    counts = versions.groupBy(*keys).agg(F.count("*").alias("rows")).filter(F.col("rows") > 1)
     return counts.select(F.lit(table).alias("table_name"), key_text(keys).alias("row_key"), "rows")
 
 

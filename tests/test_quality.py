@@ -45,3 +45,15 @@ def test_rejection_cascades_down_the_reporting_tree(spark, tmp_path):
     got = sorted((r.row_key, r.rule) for r in out.collect())
     assert got == [("1", "foreign_key"), ("1", "not_null"), ("2", "foreign_key"),
                    ("3", "foreign_key"), ("4", "foreign_key")]
+
+
+def test_shared_keys_tells_null_swaps_apart(spark):
+    from tallyspark.operators.quality import shared_keys
+    # made-up rows: key 1 holds two rows that differ only by which field is null,
+    # plus an exact repeat; key 2 holds one row twice; key 3 has nested values swapped
+    rows = [(1, None, "a", ("x", None)), (1, "a", None, ("x", None)), (1, "a", None, ("x", None)),
+            (2, "b", "b", None), (2, "b", "b", None),
+            (3, "c", "c", ("y", None)), (3, "c", "c", (None, "y"))]
+    df = spark.createDataFrame(rows, "id long, p string, q string, s struct<u:string,v:string>")
+    got = sorted((r.row_key, r.rows) for r in shared_keys(df, "t", ["id"]).collect())
+    assert got == [("1", 2), ("3", 2)]
