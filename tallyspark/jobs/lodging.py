@@ -531,11 +531,18 @@ def with_min_reviews(docs: DataFrame, min_reviews: int, field: str = "reviews")
 def listings_with_many_reviews(spark: SparkSession, root: str, min_reviews: int = 5) -> DataFrame:
     """Listing documents whose embedded reviews number at least ``min_reviews``,
     with the count and the review ids in document order (created_at with nulls
-    first, then id).  The documents are built from the listings and reviews
-    tables as in :func:`listing_review_documents`, then filtered on the array
-    length, row by row."""
-    listings = read_table(spark, root, "listings").select("property_id", "name")
-    docs = embed_many(listings, _t(spark, root, "reviews"), "property_id",
+    first, then id).
+
+    Reviews are first counted per listing (a partial-then-final count), and
+    only the listings reaching the threshold have their arrays built, so no
+    array is assembled just to be dropped.  The documents are then filtered on
+    their array length, row by row."""
+    reviews = _t(spark, root, "reviews")
+    enough = (reviews.groupBy("property_id").agg(F.count("*").alias("n"))
+              .filter(F.col("n") >= min_reviews).select("property_id"))
+    listings = (read_table(spark, root, "listings").select("property_id", "name")
+                .join(enough, "property_id", "left_semi"))
+    docs = embed_many(listings, reviews.join(enough, "property_id", "left_semi"), "property_id",
                       ["review_id", "created_at"], ["created_at", "review_id"], "reviews")
     return with_min_reviews(docs, min_reviews).select(
         "property_id", "name", F.size("reviews").alias("review_count"),
