@@ -110,3 +110,16 @@ def test_stay_length_quantiles_on_built_stays(spark, tmp_path):
     spark.createDataFrame(listings, schema("listings")).write.parquet(str(tmp_path / "listings.parquet"))
     row = lodging.approx_stay_length_quantiles(spark, str(tmp_path)).collect()
     assert [(r.country, r.stays, r.p50, r.p90) for r in row] == [("X", 41, 3, 4)]
+
+
+def test_sql_functions_label_months_like_the_job(spark, root):
+    from tallyspark.functions.sql import register_sql_functions
+    from tallyspark.tables import read_table
+    register_sql_functions(spark)
+    read_table(spark, root, "bookings").createOrReplaceTempView("bookings_sql")
+    df = spark.sql("SELECT booking_id, first(check_in) AS check_in, month_name_es(month(first(check_in))) AS month_es "
+                   "FROM bookings_sql GROUP BY booking_id")
+    assert_same(df, lodging.MONTH_NAMES_ES_SQL, root)
+    edge = spark.sql("SELECT month_name_es(0) a, month_name_es(NULL) b, month_name_en(12) c, "
+                     "norm_status(' Confirmed ') d").collect()[0]
+    assert (edge.a, edge.b, edge.c, edge.d) == (None, None, "December", "confirmed")
