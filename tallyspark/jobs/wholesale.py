@@ -451,6 +451,44 @@ GROUP BY a.customer_number, a.customer_name, a.contact_first_name, a.contact_las
 """
 
 
+def account_order_pairs_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Per account with orders on two or more days, the closest pair of
+    distinct order dates: the earlier and later date, the gap in days and the
+    lowest order number placed on each; ties go to the earliest pair.
+
+    The closest pair of distinct dates is always a pair of neighbours, so the
+    ordered pairs of the account's orders are never built: orders are reduced
+    to one row per (account, day), ``lag`` pairs each day with the one before,
+    and a partial-then-final ``min_by`` keeps the best pair.  The window over an
+    account holds at most one row per calendar day, even for the account that
+    places a large share of all orders."""
+    days = (read_table(spark, root, "purchase_orders")
+            .groupBy("customer_number", "order_date").agg(F.min("order_number").alias("first_order")))
+    w = Window.partitionBy("customer_number").orderBy("order_date")
+    pairs = days.select(
+        "customer_number",
+        F.lag("order_date").over(w).alias("earlier_date"), F.lag("first_order").over(w).alias("earlier_order"),
+        F.col("order_date").alias("later_date"), F.col("first_order").alias("later_order"),
+    ).filter(F.col("earlier_date").isNotNull()).withColumn(
+        "gap_days", F.datediff("later_date", "earlier_date"))
+    pair = F.struct("earlier_order", "later_order", "earlier_date", "later_date", "gap_days")
+    best = pairs.groupBy("customer_number").agg(
+        F.min_by(pair, F.struct("gap_days", "earlier_date")).alias("p"))
+    return best.select("customer_number", "p.earlier_order", "p.later_order", "p.earlier_date",
+                       "p.later_date", F.col("p.gap_days").cast("int").alias("gap_days"))
+
+
+ACCOUNT_ORDER_PAIRS_GAP_SQL = """
+WITH d AS (SELECT customer_number, order_date, MIN(order_number) AS o FROM purchase_orders GROUP BY 1, 2),
+p AS (SELECT x.customer_number, y.o AS earlier_order, x.o AS later_order, y.order_date AS earlier_date,
+             x.order_date AS later_date, x.order_date - y.order_date AS gap
+      FROM d x JOIN d y ON x.customer_number = y.customer_number AND x.order_date > y.order_date),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_number ORDER BY gap, earlier_date) AS rn FROM p)
+SELECT customer_number, earlier_order, later_order, earlier_date, later_date, CAST(gap AS INTEGER) AS gap_days
+FROM r WHERE rn = 1
+"""
+
+
 def top_product_share(spark: SparkSession, root: str, k: int = 10, share: float = 0.04) -> DataFrame:
     """Best sellers making up at least ``share`` of the units in the orders that
     contain them, ``k`` with the most units."""

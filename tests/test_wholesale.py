@@ -4,6 +4,7 @@ from tallyspark.jobs import wholesale as w
 from tests.oracle import assert_same
 
 CASES = [
+    (w.account_order_pairs_gap, w.ACCOUNT_ORDER_PAIRS_GAP_SQL),
     (w.order_line_quantity_stats, w.ORDER_LINE_QUANTITY_STATS_SQL),
     (w.order_quantity_bands, w.ORDER_QUANTITY_BANDS_SQL),
     (w.purchase_order_totals, w.PURCHASE_ORDER_TOTALS_SQL),
@@ -57,3 +58,20 @@ def test_array_stats_edge_rows(spark):
     assert got == {1: ((2, 5, 3, 8, 4.0), 16), 2: ((0, None, None, 0, None), 0),
                    3: ((0, None, None, 0, None), 0), 4: ((0, None, None, 0, None), 0),
                    5: ((1, 7, 7, 7, 7.0), 14)}
+
+
+def test_closest_pair_on_built_orders(spark, tmp_path):
+    import datetime as dt
+    from tallyspark.tables import schema
+    # made-up orders: account 1 has two days tied at a 2-day gap and a repeated
+    # day; account 2 orders on one day only; account 3 has one 1-day gap
+    d = dt.date(2024, 1, 1)
+    rows = [(10, d, d, None, "Shipped", None, 1), (11, d + dt.timedelta(2), d, None, "Shipped", None, 1),
+            (12, d + dt.timedelta(4), d, None, "Shipped", None, 1), (9, d + dt.timedelta(4), d, None, "Shipped", None, 1),
+            (20, d, d, None, "Shipped", None, 2), (21, d, d, None, "Shipped", None, 2),
+            (30, d, d, None, "Shipped", None, 3), (31, d + dt.timedelta(9), d, None, "Shipped", None, 3),
+            (32, d + dt.timedelta(10), d, None, "Shipped", None, 3)]
+    spark.createDataFrame(rows, schema("purchase_orders")).write.parquet(str(tmp_path / "purchase_orders.parquet"))
+    got = sorted(tuple(r) for r in w.account_order_pairs_gap(spark, str(tmp_path)).collect())
+    assert got == [(1, 10, 11, d, d + dt.timedelta(2), 2),
+                   (3, 31, 32, d + dt.timedelta(9), d + dt.timedelta(10), 1)]
