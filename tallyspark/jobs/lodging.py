@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import month_name_en, month_name_es, utc_month, utc_year
 from tallyspark.functions.logic import norm_status
-from tallyspark.operators.intervals import overlap_summary
+from tallyspark.operators.intervals import covered_segments, nights_per_month, overlap_summary
 from tallyspark.operators.relational import count_at_least, top_k, top_k_ranked, top_per_group
 from tallyspark.tables import distinct_rows, read_table
 
@@ -130,6 +130,33 @@ FROM p GROUP BY property_id
 """
 
 
+def listing_booking_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing and calendar month, the nights covered by at least one
+    active booking (overlapping stays count a night once) and the month's
+    remaining free nights.  Only months with a booked night appear.
+
+    Stays are merged into covered day ranges per listing from per-day start and
+    end counts, so the hot listing's window holds one row per calendar day; each
+    range is then cut at month ends."""
+    active = _t(spark, root, "bookings", where=F.coalesce(norm_status("status") != "cancelled", F.lit(True)))
+    booked = nights_per_month(covered_segments(active, "property_id", "check_in", "check_out"), "property_id")
+    days = F.datediff(F.add_months("month", 1), "month")
+    return booked.select("property_id", "month", F.col("nights").cast("int").alias("booked_nights"),
+                         (days - F.col("nights")).cast("int").alias("free_nights"))
+
+
+LISTING_BOOKING_CALENDAR_SQL = """
+WITH b AS (SELECT DISTINCT booking_id, property_id, check_in, check_out FROM bookings
+           WHERE coalesce(lower(trim(status)) <> 'cancelled', true) AND check_in < check_out),
+n AS (SELECT DISTINCT property_id,
+             CAST(unnest(generate_series(check_in, check_out - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS night
+      FROM b)
+SELECT property_id, month, CAST(COUNT(*) AS INTEGER) AS booked_nights,
+       CAST(day(last_day(month)) - COUNT(*) AS INTEGER) AS free_nights
+FROM (SELECT property_id, CAST(date_trunc('month', night) AS DATE) AS month FROM n) GROUP BY property_id, month
+"""
+
+
 # --- users ---------------------------------------------------------------------
 
 def top_spending_users(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -82,3 +82,43 @@ def clashes_with_stored(requests: DataFrame, stored: DataFrame, key: str, start:
                    F.coalesce(F.col("starts_before"), F.lit(0)) - F.coalesce(F.col("ends_by"), F.lit(0)))
     return looked.withColumn("clashes", F.coalesce(clash, F.lit(0))).drop(
         "_end_d", "_start_d", "starts_before", "ends_by")
+
+
+def covered_segments(stays: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """``(key, seg_start, seg_end)``: the maximal half-open day ranges covered
+    by at least one stay of the key (the union of the stays).  Empty or
+    inverted stays cover nothing.
+
+    Each stay adds 1 at its start day and removes 1 at its end day; the deltas
+    are summed per (key, day), so a key's window holds at most one row per
+    calendar day, and the running sum is the coverage from that day to the next
+    event day."""
+    valid = stays.filter(F.col(start) < F.col(end))
+    deltas = (valid.select(key, F.col(start).alias("d"), F.lit(1).alias("delta"))
+              .unionByName(valid.select(key, F.col(end).alias("d"), F.lit(-1).alias("delta")))
+              .groupBy(key, "d").agg(F.sum("delta").alias("delta")))
+    w = Window.partitionBy(key).orderBy("d")
+    runs = deltas.select(key, "d", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cover"),
+                         F.lead("d").over(w).alias("next_d"))
+    pieces = runs.filter((F.col("cover") > 0) & F.col("next_d").isNotNull()).select(
+        key, F.col("d").alias("piece_start"), F.col("next_d").alias("piece_end"))
+    # Covered pieces end at the next event day; neighbouring pieces that meet
+    # form one range, numbered by a running count of the pieces that open one.
+    pw = Window.partitionBy(key).orderBy("piece_start")
+    opens = F.coalesce(F.lag("piece_end").over(pw) != F.col("piece_start"), F.lit(True))
+    numbered = pieces.withColumn("_opens", opens.cast("int")).withColumn(
+        "_range", F.sum("_opens").over(pw.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(key, "_range").agg(
+        F.min("piece_start").alias("seg_start"), F.max("piece_end").alias("seg_end")).drop("_range")
+
+
+def nights_per_month(segments: DataFrame, key: str) -> DataFrame:
+    """``(key, month, nights)``: the nights of each covered segment counted in
+    the calendar month they fall in (month as its first day).  A segment is cut
+    at month ends, so it yields one row per month it touches."""
+    first = F.trunc("seg_start", "month")
+    last = F.trunc(F.date_sub("seg_end", 1), "month")
+    months = segments.select(key, "seg_start", "seg_end",
+                             F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    nights = F.datediff(F.least("seg_end", F.add_months("month", 1)), F.greatest("seg_start", "month"))
+    return months.groupBy(key, "month").agg(F.sum(nights).alias("nights"))

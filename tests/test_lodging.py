@@ -23,6 +23,7 @@ CASES = [
     (lodging.top_confirmed_revenue, lodging.TOP_CONFIRMED_REVENUE_SQL),
     (lodging.top_host_per_year, lodging.TOP_HOST_PER_YEAR_SQL),
     (lodging.overlapping_bookings, lodging.OVERLAPPING_BOOKINGS_SQL),
+    (lodging.listing_booking_calendar, lodging.LISTING_BOOKING_CALENDAR_SQL),
     (lodging.top_spending_users, lodging.TOP_SPENDING_USERS_SQL),
     (lodging.top_reviewers, lodging.TOP_REVIEWERS_SQL),
     (lodging.users_with_many_reviews, lodging.USERS_WITH_MANY_REVIEWS_SQL),
@@ -123,3 +124,19 @@ def test_sql_functions_label_months_like_the_job(spark, root):
     edge = spark.sql("SELECT month_name_es(0) a, month_name_es(NULL) b, month_name_en(12) c, "
                      "norm_status(' Confirmed ') d").collect()[0]
     assert (edge.a, edge.b, edge.c, edge.d) == (None, None, "December", "confirmed")
+
+
+def test_covered_nights_per_month_on_built_stays(spark):
+    import datetime as dt
+    from tallyspark.operators.intervals import covered_segments, nights_per_month
+    # made-up stays of listing 1: two touching stays, one overlapping them, one
+    # inverted; listing 2 crosses two month ends
+    d = dt.date
+    rows = [(1, d(2024, 1, 1), d(2024, 1, 3)), (1, d(2024, 1, 3), d(2024, 1, 5)),
+            (1, d(2024, 1, 2), d(2024, 1, 4)), (1, d(2024, 1, 20), d(2024, 1, 10)),
+            (2, d(2024, 1, 30), d(2024, 3, 2))]
+    stays = spark.createDataFrame(rows, "k long, s date, e date")
+    segs = sorted(tuple(r) for r in covered_segments(stays, "k", "s", "e").collect())
+    assert segs == [(1, d(2024, 1, 1), d(2024, 1, 5)), (2, d(2024, 1, 30), d(2024, 3, 2))]
+    nights = sorted(tuple(r) for r in nights_per_month(covered_segments(stays, "k", "s", "e"), "k").collect())
+    assert nights == [(1, d(2024, 1, 1), 4), (2, d(2024, 1, 1), 2), (2, d(2024, 2, 1), 29), (2, d(2024, 3, 1), 1)]
