@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.logic import norm_status
@@ -235,7 +235,7 @@ FROM r, h
 """
 
 
-def tidy_name(name: F.Column) -> F.Column:
+def tidy_name(name: Column) -> Column:
     """A display name with surrounding blanks removed and inner runs of
     whitespace cut to one space."""
     return F.trim(F.regexp_replace(name, r"\s+", " "))

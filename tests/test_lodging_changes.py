@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from tallyspark.jobs import lodging, lodging_changes as c
@@ -39,7 +41,7 @@ def test_upsert_existing_email_updates_lowest_id_only(spark):
     assert out == {3: "new", 5: "p5", 9: "p9"}
 
 
-CLOCK = __import__("datetime").datetime(2026, 1, 1, tzinfo=__import__("datetime").timezone.utc)
+CLOCK = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -69,7 +71,6 @@ def test_update_one_changes_only_the_lowest_match(spark):
 
 
 def test_stamp_keeps_existing_stamps(spark):
-    import datetime as dt
     from pyspark.sql import functions as F
     from tallyspark.operators.changes import stamp_changes
     old = dt.datetime(2020, 1, 1)
