@@ -174,21 +174,24 @@ def replay_procedure_calls(spark: SparkSession, root: str, base: str | None = No
 
     The three procedures touch disjoint state (admission reads dates, which a
     payment never changes; credit updates touch accounts only), so each runs as
-    one stage writing below ``base``.  A stage whose decisions are already
-    stored is not run again, so calling the job again with the same ``base``
-    resumes after a stop.  Returns one row per distinct call: call_id,
-    procedure, accepted."""
+    one stage writing below ``base``, and the stages still to run are submitted
+    together from separate threads, letting the scheduler share the executors
+    between them.  A stage whose decisions are already stored is not run again,
+    so calling the job again with the same ``base`` resumes after a stop.
+    Returns one row per distinct call: call_id, procedure, accepted."""
+    from concurrent.futures import ThreadPoolExecutor
     checkpoint_root(spark)
     base = base or new_work_dir(spark, "replay")
     stages = [("add_new_booking", admit_booking_requests, "admitted"),
               ("process_payment", process_payment_requests, "accepted"),
               ("update_credit", update_credit_limits, "accepted")]
-    parts = None
-    for procedure, job, flag in stages:
-        target = f"{base}/{procedure}"
-        if not _done(spark, target):
-            job(spark, root, base=target)
-        decisions = spark.read.parquet(f"{target}/decisions").select(
-            "call_id", F.lit(procedure).alias("procedure"), F.col(flag).alias("accepted"))
-        parts = decisions if parts is None else parts.unionByName(decisions)
-    return parts
+    pending = [(job, f"{base}/{procedure}") for procedure, job, _ in stages
+               if not _done(spark, f"{base}/{procedure}")]
+    if pending:
+        with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+            for future in [pool.submit(job, spark, root, target) for job, target in pending]:
+                future.result()
+    parts = [spark.read.parquet(f"{base}/{procedure}/decisions").select(
+        "call_id", F.lit(procedure).alias("procedure"), F.col(flag).alias("accepted"))
+        for procedure, _, flag in stages]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -110,3 +110,11 @@ def test_admission_state_crosses_arrow_batches(spark):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
     assert got == want
+
+
+def test_replay_runs_only_missing_stages(spark, root, tmp_path):
+    base = str(tmp_path / "partial")
+    rt.update_credit_limits(spark, root, base=f"{base}/update_credit")
+    partial = sorted(rt.replay_procedure_calls(spark, root, base=base).collect())
+    full = sorted(rt.replay_procedure_calls(spark, root, base=str(tmp_path / "full")).collect())
+    assert partial == full
