@@ -57,3 +57,14 @@ def test_shared_keys_tells_null_swaps_apart(spark):
     df = spark.createDataFrame(rows, "id long, p string, q string, s struct<u:string,v:string>")
     got = sorted((r.row_key, r.rows) for r in shared_keys(df, "t", ["id"]).collect())
     assert got == [("1", 2), ("3", 2)]
+
+
+def test_tables_referencing_each_other_are_refused(spark, tmp_path):
+    from tallyspark.operators.loading import TableSpec, load_with_quarantine
+    # made-up tables that reference each other
+    a = spark.createDataFrame([(1, 2)], "id long, b_id long")
+    b = spark.createDataFrame([(2, 1)], "id long, a_id long")
+    specs = [TableSpec("a", ("id",), [], [("b_id", "b", "id")]),
+             TableSpec("b", ("id",), [], [("a_id", "a", "id")])]
+    with pytest.raises(ValueError):
+        load_with_quarantine({"a": a, "b": b}, specs, str(tmp_path), "row_id", False)
