@@ -15,6 +15,7 @@ numbered within their length and never moved to one place.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,27 +30,32 @@ from tallyspark.session import written
 REMEMBERED = 1_000_000
 
 
-class WordTokenizer:
-    """Token ids of texts by a tokenizer that never joins text across white space, so
-    that every different word is tokenized once."""
+class WordTokenizer(dict):
+    """Little-endian 32-bit token ids of words, each tokenized when it is first asked for.
+
+    For tokenizers that never join text across white space, ignore case, and split letters
+    from punctuation."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        small = word if b"|" in word else word.lower()  # special tokens such as <|end|> have a case
+        if small != word:
+            ids = self[small]
+        elif word[-1:] in b",." and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = array("I", self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids).tobytes()
+        if len(self) < REMEMBERED:  # the frequent words are met first
+            self[word] = ids
+        return ids
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        """Little-endian 32-bit token ids of each text."""
-        words = [t.split() if t else [] for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list(set().union(*words).difference(self.known))
-        for a in range(0, len(new), 10_000):
-            part = new[a:a + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            self.known.update(zip(part, (np.array(e.ids, np.uint32).tobytes() for e in found)))
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+        """Token ids of each text."""
+        return [b"".join(map(self.__getitem__, t.split())) if t else b"" for t in texts]
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
