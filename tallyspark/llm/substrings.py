@@ -123,7 +123,9 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
             return docs.limit(0).select("row_key", F.array().cast("array<int>").alias("starts"))
         found = [*found, context.broadcast(bitmap.tobytes())]
     windows = written(docs.mapInArrow(run, "run bigint, row_key bigint, start int"), "windows")
-    often = windows.groupBy("run").count().filter("count > 1").select("run")
+    # Stored, so that the join below reads both sides from shuffles of its own and a passage
+    # that very many texts share can be split over several tasks.
+    often = written(windows.groupBy("run").count().filter("count > 1").select("run"), "repeated-windows")
     return windows.join(often, "run", "left_semi").groupBy("row_key").agg(
         F.sort_array(F.collect_set("start")).alias("starts"))
 

@@ -53,13 +53,16 @@ def learn_terms(texts: list[str], toxic: list[int], most: int = 64) -> list[Term
     share = min(0.99, max(0.01, sum(map(bool, toxic)) / max(1, len(toxic))))
     chance = math.log(1000.0 * max(1, len(seen)))
     strong = {p for p, n in bad.items() if n >= 0.97 * seen[p] and n * -math.log(share) > chance}
-    stems = {p for p in strong if not any(p[:n] in strong for n in range(4, len(p)))}
+    # Copies of one toxic text prove nothing, so occurrences count by the different words before them.
+    before = defaultdict(set)
     for text, label in zip(texts, toxic):
-        if label:
-            for w in set(re.findall(r"[^\W\d_]{4,}", text.lower())):
-                for n in range(4, min(9, len(w) + 1)):
-                    if w[:n] in stems:
-                        words[w[:n]][w] += 1
+        own = re.findall(r"[^\W\d_]+", text.lower()) if label else []
+        for last, w in zip(["", *own], own):
+            for p in {w[:n] for n in range(4, min(9, len(w) + 1))} & strong:
+                before[p].add(last)
+                words[p][w] += 1
+    strong = {p for p in strong if len(before[p]) * -math.log(share) > chance}
+    stems = {p for p in strong if not any(p[:n] in strong for n in range(4, len(p)))}
     terms = []
     for stem in sorted(stems, key=lambda p: (-bad[p], p))[:most]:
         word, n = max(words[stem].items(), key=lambda x: (x[1], x[0]))
