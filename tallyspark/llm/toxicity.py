@@ -196,7 +196,6 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "to
     few = sample_per_class(rows.distinct(), label, key, per_class)
     found = docs.select(key, text).filter(F.length(text).between(1, max_chars)).join(
         F.broadcast(few), key).orderBy(key, text, label).collect()
-    # Toxic texts are rarer among all texts than in the sample, so the others count as often as they stand for.
     return Model([r[text] for r in found], [r[label] for r in found])
 
 

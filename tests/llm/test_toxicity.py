@@ -35,8 +35,9 @@ def test_automaton_matches_edit_distance():
 
 def model():
     rng = random.Random(1)
-    plain = [" ".join(rng.choice("table chair window garden river letter market summer".split()) for _ in range(30)) for _ in range(400)]
-    toxic = [p + " you are an idiot" for p in plain[:100]]
+    names = [a + b for a in "table chair window garden river letter market summer".split() for b in ("", "s", "like", "wise")]
+    plain = [" ".join(rng.choice(names) for _ in range(30)) for _ in range(400)]
+    toxic = [p + f" {rng.choice(names)} idiot" for p in plain[:100]]
     # Quoted uses count as harmless in these made-up labels.
     quoted = [p + ' he said "what an idiot" once' for p in plain[100:103]]
     return toxicity.Model(toxic + plain[103:] + quoted, [1] * 100 + [0] * 300)
