@@ -33,7 +33,8 @@ def row_digest(df: DataFrame) -> Column:
     collide.  Counting distinct rows by digest shuffles 12 bytes per row
     instead of whole rows.  Floating values render as text, so ``-0.0`` and
     ``0.0`` differ here."""
-    text = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+    text = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
     return F.struct(F.xxhash64(text).alias("x"), F.hash(text).alias("m"))
 
 

@@ -23,11 +23,25 @@ def parse_documents(lines: DataFrame, schema: StructType) -> DataFrame:
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
             "timestampFormat": TIMESTAMP_FORMAT}
     parsed = lines.withColumn("doc", F.from_json("line", with_corrupt, opts))
-    ok = (F.ltrim("line").startswith("{") & F.col("doc").isNotNull()
-          & F.col("doc._corrupt").isNull())
+    # Outside of strings, the first brace must close at the end of the line and only there.
+    outline = F.regexp_replace("line", r'"(?:[^"\\]++|\\.)*+"', "")
+    closes = F.regexp_replace(outline, r"[^{}]", "")
+    tail = F.regexp_extract(outline, r"\}([^{}]*+)$", 1)
+    ok = (F.ltrim("line").startswith("{") & F.col("doc").isNotNull() & F.col("doc._corrupt").isNull()
+          & (F.btrim(tail) == "") & _one_object(closes))
     return parsed.withColumn("ok", F.coalesce(ok, F.lit(False)))
 
 
+def _one_object(braces):
+    """Whether braces close the first one only at their end."""
+    state = F.aggregate(
+        F.split(braces, ""), F.struct(F.lit(0).alias("open"), F.lit(0).alias("ended")),
+        lambda s, c: F.struct(
+            (s["open"] + F.when(c == "{", 1).when(c == "}", -1).otherwise(0)).alias("open"),
+            (s["ended"] + F.when((c == "}") & (s["open"] == 1), 1).otherwise(0)).alias("ended")))
+    return (state["open"] == 0) & (state["ended"] == 1)
+
+
 def read_documents(spark: SparkSession, path: str, schema: StructType, accepted_path: str,
                    quarantine_path: str) -> DataFrame:
     """Read JSON lines at ``path`` with ``schema``; write accepted rows as a typed

@@ -68,3 +68,13 @@ def test_tables_referencing_each_other_are_refused(spark, tmp_path):
              TableSpec("b", ("id",), [], [("a_id", "a", "id")])]
     with pytest.raises(ValueError):
         load_with_quarantine({"a": a, "b": b}, specs, str(tmp_path), "row_id", False)
+
+
+def test_rows_a_microsecond_apart_are_different_rows(spark):
+    from tallyspark.operators.quality import shared_keys
+    rows = spark.sql("""SELECT 1 AS id, timestamp'2024-01-01 00:00:00.000001Z' AS t, timestamp_ntz'2024-01-01 00:00:00' AS n
+        UNION ALL SELECT 1, timestamp'2024-01-01 00:00:00.000002Z', timestamp_ntz'2024-01-01 00:00:00'
+        UNION ALL SELECT 2, timestamp'2024-01-01 00:00:00Z', timestamp_ntz'2024-01-01 00:00:00.000001'
+        UNION ALL SELECT 2, timestamp'2024-01-01 00:00:00Z', timestamp_ntz'2024-01-01 00:00:00.000002'
+        UNION ALL SELECT 3, timestamp'2024-01-01 00:00:00Z', NULL UNION ALL SELECT 3, timestamp'2024-01-01 00:00:00Z', NULL""")
+    assert {(r.row_key, r.rows) for r in shared_keys(rows, "t", ["id"]).collect()} == {("1", 2), ("2", 2)}

@@ -77,3 +77,35 @@ def test_append_documents_with_different_fields(spark, tmp_path):
     rows = {r.id: (r.tag, r.loc.lat, r.loc.kind) for r in docs.select("id", "tag", "loc").collect()}
     assert rows == {1: ("x", 1.0, "p"), 2: (None, 2.0, None)}
     assert docs.filter(F.col("tag").isNull()).count() == 1
+
+
+def test_dump_of_real_size_loses_nothing(spark, tmp_path):
+    src = tmp_path / "dump"
+    src.mkdir()
+    # made-up dump text for the test: a block of 3,000 tuples, a very long string, a function
+    # call, strings that look like comments, and every escape
+    block = ",\n".join(f"({i},'n{i}','m','p',NULL)" for i in range(3000))
+    (src / "a.sql").write_text(
+        f"-- don't stop; here\nINSERT INTO users VALUES\n{block};\n"
+        f"INSERT INTO users VALUES (5000,'{'long ' * 40_000}','m','p',NULL);\n"
+        "INSERT INTO users VALUES (5001,'a','m','p',NULL),(5002,'b','m','p',NOW()),(5003,'c','m','p',NULL);\n"
+        "INSERT INTO users VALUES (5004,'one\n-- two\nthree','m','p',NULL); INSERT INTO users VALUES "
+        "(5005,'\\Z\\b\\\\n\\'\u0001','/* kept */','--',NULL) /* dropped */;\n"
+        "INSERT INTO users VALUES (5006,'d','m','p',NULL), (5007,'cut off\n")
+    out = read_insert_dump(spark, str(src), "users", schema("users"), str(tmp_path / "u"), str(tmp_path / "r"))
+    got = {r.user_id: r.name for r in out.collect()}
+    assert got == {i: f"n{i}" for i in range(3000)} | {
+        5000: "long " * 40_000, 5001: "a", 5003: "c", 5004: "one\n-- two\nthree",
+        5005: "\x1a\b\\n'\u0001", 5006: "d"}
+    rejected = sorted(r.tuple for r in spark.read.parquet(str(tmp_path / "r")).collect())
+    assert rejected == ["(5002,'b','m','p',NOW())", "(5007,'cut off"]
+
+
+def test_documents_reject_text_after_the_object(spark, tmp_path):
+    # made-up lines for the test
+    (tmp_path / "docs.json").write_text("\n".join([
+        '{"property_id": 1} trailing words', '{"property_id": 2}{"property_id": 3}',
+        '{"property_id": 4, "name": "} {"}  ', '{"property_id": 5, "name": "\\\\"} x', '{"address": {"country": "AR"}, "property_id": 6}']))
+    out = read_documents(spark, str(tmp_path / "docs.json"), schema("listings"), str(tmp_path / "ok"), str(tmp_path / "bad"))
+    assert sorted(r.property_id for r in out.collect()) == [4, 6]
+    assert spark.read.parquet(str(tmp_path / "bad")).count() == 3
