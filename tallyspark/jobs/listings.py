@@ -114,6 +114,21 @@ WHERE address.country = 'Aldoria'
 """
 
 
+def listings_with_any_amenity(spark: SparkSession, root: str,
+                              amenities: Sequence[str] = ("Pool", "Gym")) -> DataFrame:
+    """Listings that have at least one of ``amenities``, and how many of them.  Null and
+    empty arrays have none; a repeated entry counts once."""
+    wanted = F.array(*[F.lit(a) for a in amenities])
+    listings = read_table(spark, root, "listings").filter(F.arrays_overlap(F.col("amenities"), wanted))
+    return listings.select("property_id", "name", F.size(F.array_intersect("amenities", wanted)).alias("matches"))
+
+
+LISTINGS_WITH_ANY_AMENITY_SQL = """
+SELECT property_id, name, CAST(len(list_intersect(amenities, ['Pool', 'Gym'])) AS INTEGER) AS matches
+FROM listings WHERE list_has_any(amenities, ['Pool', 'Gym'])
+"""
+
+
 def host_listings(spark: SparkSession, root: str, owner_id: int = 1) -> DataFrame:
     """One host's listings with id, name, nightly price and the amenities array
     as stored, plus how many distinct amenities it names (nulls and repeats
@@ -214,11 +229,11 @@ WHERE r IS NOT NULL AND created_at IS NOT NULL GROUP BY 1 ORDER BY 1
 def top_rated_listings(spark: SparkSession, root: str, first_year: int = 2020,
                        last_year: int = 2029) -> DataFrame:
     """The ten best numerically rated listings created within the given years."""
-    listings = read_table(spark, root, "listings")
+    listings = read_table(spark, root, "listings").filter(
+        (F.col("created_at") >= F.lit(f"{first_year}-01-01 00:00:00+00:00").cast("timestamp"))
+        & (F.col("created_at") < F.lit(f"{last_year + 1}-01-01 00:00:00+00:00").cast("timestamp")))
     rated = listings.select("property_id", "name", utc_year("created_at").alias("created_year"),
-                            numeric_rating(listings).alias("rating"))
-    rated = rated.filter(F.col("rating").isNotNull()
-                         & F.col("created_year").between(first_year, last_year))
+                            numeric_rating(listings).alias("rating")).filter(F.col("rating").isNotNull())
     return top_k(rated, [F.col("rating").desc(), F.col("property_id")], 10)
 
 
@@ -328,14 +343,18 @@ def listing_name_fits(name: Column) -> Column:
     return F.coalesce(F.char_length(name) <= 30, F.lit(False))
 
 
-def validate_listing_documents(spark: SparkSession, root: str) -> DataFrame:
+def validate_listing_documents(spark: SparkSession, root: str, mode: str = "warn") -> DataFrame:
     """Validate listing documents; failing rows are written apart from accepted
-    ones (error mode) and every row is returned annotated (warn mode)."""
+    ones.  Mode ``warn`` returns every row annotated, ``error`` the valid rows only."""
     from tallyspark.operators.validation import route, violations
     listings = read_table(spark, root, "listings")
     annotated = violations(listings, listing_rules())
     base = route(annotated, "listings")
     stored = spark.read.parquet(base)
+    if mode == "error":
+        stored = stored.filter(F.col("valid").cast("boolean"))
+    elif mode != "warn":
+        raise ValueError(f"mode is warn or error, not {mode}")
     return stored.select("property_id", F.col("valid").cast("boolean").alias("valid"), "violations")
 
 

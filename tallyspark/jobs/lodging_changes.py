@@ -104,17 +104,19 @@ FROM reviews r
 """
 
 
-def store_busiest_hosts(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def store_busiest_hosts(spark: SparkSession, root: str, k: int = 5, hosts_table: str | None = None) -> DataFrame:
     """Append the ``k`` owners with the most listings, with names and ranks, to
-    a hosts table.  An owner missing from users keeps its rank but adds no row."""
+    the hosts table at ``hosts_table`` (a new one if not given) and return the rows added.
+    An owner missing from users keeps its rank but adds no row."""
     per_owner = read_table(spark, root, "listings").groupBy(F.col("owner_id").alias("host_id")).agg(
         F.count("*").alias("listings"))
     order = [F.col("listings").desc(), F.col("host_id")]
     ranked = top_k(per_owner, order, k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     users = read_table(spark, root, "users").select(F.col("user_id").alias("host_id"), "name")
     hosts = ranked.join(users, "host_id").select("host_id", "name", "listings", F.col("rank").cast("int"))
-    path = store(hosts, "hosts", mode="append")
-    return spark.read.parquet(path)
+    added = store_and_read(hosts, "hosts-added")
+    store(added, "hosts", mode="append", path=hosts_table)
+    return added
 
 
 STORE_BUSIEST_HOSTS_SQL = """
@@ -209,7 +211,7 @@ FROM (SELECT DISTINCT * FROM payments) p LEFT JOIN c ON c.booking_id = p.booking
 
 
 def update_first_matching_review(spark: SparkSession, root: str, rating: int = 1,
-                                 text: str = "my best comment", now=None) -> DataFrame:
+                                 text: str = "checked by the host", now=None) -> DataFrame:
     """Rewrite one review: of the reviews with ``rating`` whose comment is
     missing or blank, the one with the lowest id gets ``text`` as its comment
     and ``now`` (the current instant by default) as its date.  Exact repeats
@@ -228,7 +230,7 @@ UPDATE_FIRST_MATCHING_REVIEW_SQL = """
 WITH r AS (SELECT DISTINCT * FROM reviews),
 h AS (SELECT MIN(review_id) AS hit FROM r WHERE rating = 1 AND (comment IS NULL OR trim(comment) = ''))
 SELECT review_id, rating,
-       CASE WHEN review_id = h.hit THEN 'my best comment' ELSE comment END AS comment,
+       CASE WHEN review_id = h.hit THEN 'checked by the host' ELSE comment END AS comment,
        CASE WHEN review_id = h.hit THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' ELSE created_at END AS created_at,
        coalesce(review_id = h.hit, false) AS updated
 FROM r, h

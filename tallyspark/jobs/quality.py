@@ -12,6 +12,9 @@ from tallyspark.jobs._store import store
 from tallyspark.operators.quality import (
     key_text, longer_than, null_columns, orphans, rule_violations, shared_keys, within,
 )
+from tallyspark.operators.validation import (
+    breaks_elements, breaks_pattern, broken_rules, not_among, outside_length,
+)
 from tallyspark.tables import KEYS, LODGING, WHOLESALE, column_names, read_table
 
 #: Columns that may be null, per table; every other column is required.
@@ -365,3 +368,35 @@ def _duck_wholesale_load():
 
 
 LOAD_WHOLESALE_TABLES_SQL = _duck_wholesale_load()
+
+
+def broken_document_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Users and listings that break a rule on the form of their values: ``table_name``,
+    ``row_key`` and the names of the broken rules.  Null values break no rule."""
+    users = read_table(spark, root, "users").select(
+        F.lit("users").alias("table_name"), F.col("user_id").alias("row_key"), broken_rules([
+            ("email_form", breaks_pattern(F.btrim("email"), r"^[^@\s]+@[^@\s]+\.[^@\s]+$")),
+            ("name_length", outside_length(F.btrim("name"), 2, 60)),
+        ]).alias("violations"))
+    listings = read_table(spark, root, "listings").select(
+        F.lit("listings").alias("table_name"), F.col("property_id").alias("row_key"), broken_rules([
+            ("point_type", not_among(F.col("address.location.type"), ["Point"])),
+            ("amenity_list", breaks_elements(F.col("amenities"), lambda a: F.btrim(a) != "")),
+        ]).alias("violations"))
+    return users.unionByName(listings).filter(F.size("violations") > 0)
+
+
+BROKEN_DOCUMENT_RULES_SQL = r"""
+WITH v AS (
+  SELECT 'users' AS table_name, user_id AS row_key, list_filter([
+    CASE WHEN NOT regexp_matches(trim(email), '^[^@\s]+@[^@\s]+\.[^@\s]+$') THEN 'email_form' END,
+    CASE WHEN length(trim(name)) NOT BETWEEN 2 AND 60 THEN 'name_length' END], lambda x: x IS NOT NULL) AS violations
+  FROM users
+  UNION ALL
+  SELECT 'listings', property_id, list_filter([
+    CASE WHEN list_count(amenities) < len(amenities) OR len(list_filter(amenities, lambda a: trim(a) = '')) > 0
+         OR len(list_distinct(amenities)) < len(amenities) THEN 'amenity_list' END,
+    CASE WHEN address.location.type <> 'Point' THEN 'point_type' END], lambda x: x IS NOT NULL)
+  FROM listings)
+SELECT * FROM v WHERE len(violations) > 0
+"""

@@ -7,6 +7,8 @@ credit limit).  Calls are taken in order of ``called_at``, then ``call_id``."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,11 @@ def admit_bookings(calls: DataFrame, bookings: DataFrame, listings: DataFrame,
     free = checked.filter(F.col("clashes") == 0)
     empty = free.filter(~(F.col("check_in") < F.col("check_out"))).select(
         "call_id", F.lit(True).alias("admitted"))
-    scanned = admit_in_order(free.filter(F.col("check_in") < F.col("check_out")))
+    # Of equal stays only the first can be admitted, so the scan of a busy listing holds one
+    # request for each pair of dates at most.
+    first = free.filter(F.col("check_in") < F.col("check_out")).groupBy(
+        "property_id", "check_in", "check_out").agg(F.min(F.struct(*call_order())).alias("_first"))
+    scanned = admit_in_order(first.select("_first.*", "property_id", "check_in", "check_out"))
     decided = empty.unionByName(scanned).filter("admitted")
     admitted = calls.join(decided, "call_id", "left_semi").select("call_id", "called_at")
     numbered = global_position(admitted, call_order(), "rank")
@@ -56,21 +62,35 @@ def admit_bookings(calls: DataFrame, bookings: DataFrame, listings: DataFrame,
                     F.col("booking_id").isNotNull().alias("admitted"), "booking_id"))
 
 
-def admit_booking_requests(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+def reserved_bookings(decided: DataFrame, calls: DataFrame) -> DataFrame:
+    """The admitted stays as rows of the bookings table."""
+    return (decided.filter("admitted").join(calls.select("call_id", "called_at"), "call_id")
+            .select("booking_id", "property_id", "user_id", "check_in", "check_out",
+                    F.lit(RESERVED_PRICE).cast("decimal(10,2)").alias("total_price"),
+                    F.lit(RESERVED_STATUS).alias("status"), F.col("called_at").alias("created_at")))
+
+
+def with_paid_status(bookings: DataFrame, decided: DataFrame) -> DataFrame:
+    """Bookings, those of accepted payment calls with status paid."""
+    paid = decided.filter("accepted").select("booking_id", F.lit(True).alias("_paid")).distinct()
+    return (bookings.join(paid, "booking_id", "left")
+            .withColumn("status", F.when(F.col("_paid"), F.lit("paid")).otherwise(F.col("status")))
+            .select(*bookings.columns))
+
+
+def admit_booking_requests(spark: SparkSession, root: str, base: str | None = None,
+                           write_bookings: bool = True) -> DataFrame:
     """Run every add-new-booking call in order; admitted stays are appended to
-    the bookings (status Reserved, price 15000.00)."""
+    the bookings (status Reserved, price 15000.00) unless the caller writes them."""
     checkpoint_root(spark)
     base = base or new_work_dir(spark, "admit_bookings")
     bookings = distinct_rows(read_table(spark, root, "bookings"), "bookings")
     decided = admit_bookings(calls_of(spark, root, "add_new_booking"), bookings,
                              read_table(spark, root, "listings"), read_table(spark, root, "users"))
     decided = spark.read.parquet(store(decided, "decisions", path=f"{base}/decisions"))
-    calls = calls_of(spark, root, "add_new_booking").select("call_id", "called_at")
-    new_rows = (decided.filter("admitted").join(calls, "call_id")
-                .select("booking_id", "property_id", "user_id", "check_in", "check_out",
-                        F.lit(RESERVED_PRICE).cast("decimal(10,2)").alias("total_price"),
-                        F.lit(RESERVED_STATUS).alias("status"), F.col("called_at").alias("created_at")))
-    store(bookings.unionByName(new_rows), "bookings", path=f"{base}/bookings")
+    if write_bookings:
+        new_rows = reserved_bookings(decided, calls_of(spark, root, "add_new_booking"))
+        store(bookings.unionByName(new_rows), "bookings", path=f"{base}/bookings")
     return decided
 
 
@@ -90,9 +110,10 @@ def settle_payments(calls: DataFrame, bookings: DataFrame) -> DataFrame:
             .withColumn("accepted", F.coalesce("accepted", F.lit(False))))
 
 
-def process_payment_requests(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+def process_payment_requests(spark: SparkSession, root: str, base: str | None = None,
+                             write_bookings: bool = True) -> DataFrame:
     """Run every process-payment call in order; accepted calls are appended as
-    payments and their bookings are written with status paid."""
+    payments, and their bookings are written with status paid unless the caller writes them."""
     checkpoint_root(spark)
     base = base or new_work_dir(spark, "process_payments")
     bookings = read_table(spark, root, "bookings")
@@ -107,11 +128,8 @@ def process_payment_requests(spark: SparkSession, root: str, base: str | None =
                             "user_id", "amount", "payment_method", F.col("called_at").alias("payment_date"),
                             F.lit("confirmed").alias("status")))
     store(payments.unionByName(new_payments), "payments", path=f"{base}/payments")
-    paid = accepted.select("booking_id", F.lit(True).alias("_paid")).distinct()
-    updated = (bookings.join(paid, "booking_id", "left")
-               .withColumn("status", F.when(F.col("_paid"), F.lit("paid")).otherwise(F.col("status")))
-               .select(*bookings.columns))
-    store(updated, "bookings", path=f"{base}/bookings")
+    if write_bookings:
+        store(with_paid_status(bookings, decided), "bookings", path=f"{base}/bookings")
     return decided.select("call_id", "booking_id", "user_id", "amount", "accepted")
 
 
@@ -164,7 +182,8 @@ FROM accounts a LEFT JOIN (SELECT * FROM r WHERE rn = 1) r ON r.customer_number
 
 
 def _done(spark: SparkSession, path: str) -> bool:
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + "/decisions/_SUCCESS")
+    """Whether the stage that writes below ``path`` has written its last output."""
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + "/done/_SUCCESS")
     fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(fs_path))
 
@@ -176,21 +195,36 @@ def replay_procedure_calls(spark: SparkSession, root: str, base: str | None = No
     payment never changes; credit updates touch accounts only), so each runs as
     one stage writing below ``base``, and the stages still to run are submitted
     together from separate threads, letting the scheduler share the executors
-    between them.  A stage whose decisions are already stored is not run again,
+    between them.  A stage is marked as done after its last output and not run again,
     so calling the job again with the same ``base`` resumes after a stop.
+
+    The end state is one table each: ``<base>/bookings`` with the new reservations and
+    the paid statuses, ``<base>/process_payment/payments`` and ``<base>/update_credit/accounts``.
     Returns one row per distinct call: call_id, procedure, accepted."""
     from concurrent.futures import ThreadPoolExecutor
     checkpoint_root(spark)
     base = base or new_work_dir(spark, "replay")
-    stages = [("add_new_booking", admit_booking_requests, "admitted"),
-              ("process_payment", process_payment_requests, "accepted"),
+    stages = [("add_new_booking", partial(admit_booking_requests, write_bookings=False), "admitted"),
+              ("process_payment", partial(process_payment_requests, write_bookings=False), "accepted"),
               ("update_credit", update_credit_limits, "accepted")]
     pending = [(job, f"{base}/{procedure}") for procedure, job, _ in stages
                if not _done(spark, f"{base}/{procedure}")]
+
+    def run(job, target: str) -> None:
+        job(spark, root, target)
+        store(spark.range(1), "done", path=f"{target}/done")
+
     if pending:
         with ThreadPoolExecutor(max_workers=len(pending)) as pool:
-            for future in [pool.submit(job, spark, root, target) for job, target in pending]:
+            for future in [pool.submit(run, job, target) for job, target in pending]:
                 future.result()
+    if not _done(spark, f"{base}/bookings_state"):
+        new_rows = reserved_bookings(spark.read.parquet(f"{base}/add_new_booking/decisions"),
+                                     calls_of(spark, root, "add_new_booking"))
+        bookings = distinct_rows(read_table(spark, root, "bookings"), "bookings").unionByName(new_rows)
+        store(with_paid_status(bookings, spark.read.parquet(f"{base}/process_payment/decisions")),
+              "bookings", path=f"{base}/bookings")
+        store(spark.range(1), "done", path=f"{base}/bookings_state/done")
     parts = [spark.read.parquet(f"{base}/{procedure}/decisions").select(
         "call_id", F.lit(procedure).alias("procedure"), F.col(flag).alias("accepted"))
         for procedure, _, flag in stages]

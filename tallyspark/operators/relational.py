@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.operators.ordering import global_position
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``.  Planned as ``TakeOrderedAndProject``:
@@ -28,10 +30,9 @@ def top_k_ranked(df: DataFrame, order: Sequence[Column], k: int,
 
 def ranked_page(df: DataFrame, order: Sequence[Column], skip: int, size: int,
                 position: str = "position") -> DataFrame:
-    """Positions ``skip+1 .. skip+size`` of the whole ordering (``LIMIT .. OFFSET``)."""
-    kept = df.orderBy(*order).limit(skip + size)
-    numbered = kept.withColumn(position, F.row_number().over(Window.orderBy(*order)))
-    return numbered.filter(F.col(position) > skip)
+    """Positions ``skip+1 .. skip+size`` of the whole ordering (``LIMIT .. OFFSET``).
+    Rows are numbered where they are, so a late page costs no more than the first."""
+    return global_position(df, order, position).filter(F.col(position).between(skip + 1, skip + size))
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:

@@ -15,6 +15,29 @@ from pyspark.sql import functions as F
 from tallyspark.session import new_work_dir
 
 
+def breaks_pattern(text: Column, pattern: str) -> Column:
+    """Whether a text lacks a match of the regular expression ``pattern``."""
+    return ~text.rlike(pattern)
+
+
+def outside_length(text: Column, least: int = 0, most: int | None = None) -> Column:
+    """Whether a text has fewer than ``least`` or more than ``most`` characters."""
+    short = F.char_length(text) < least
+    return short if most is None else short | (F.char_length(text) > most)
+
+
+def not_among(value: Column, allowed: Sequence) -> Column:
+    """Whether a value is none of ``allowed``."""
+    return ~value.isin(list(allowed))
+
+
+def breaks_elements(array: Column, fits, unique: bool = True) -> Column:
+    """Whether an array holds a null, an element for which ``fits`` is false, or, with
+    ``unique``, an element twice."""
+    bad = F.exists(array, lambda x: x.isNull() | ~F.coalesce(fits(x), F.lit(False)))
+    return bad | (F.size(F.array_distinct(array)) < F.size(array)) if unique else bad
+
+
 def broken_rules(rules: Sequence[tuple[str, Column]]) -> Column:
     """Sorted distinct names of the broken rules (empty when none is broken)."""
     flags = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]

@@ -8,6 +8,7 @@ CASES = [
     (listings.top_amenities, listings.TOP_AMENITIES_SQL),
     (listings.add_amenities, listings.ADD_AMENITIES_SQL),
     (listings.amenity_search, listings.AMENITY_SEARCH_SQL),
+    (listings.listings_with_any_amenity, listings.LISTINGS_WITH_ANY_AMENITY_SQL),
     (listings.rating_by_country, listings.RATING_BY_COUNTRY_SQL),
     (listings.listing_quality_labels, listings.LISTING_QUALITY_LABELS_SQL),
     (listings.yearly_listing_ratings, listings.YEARLY_LISTING_RATINGS_SQL),
@@ -140,3 +141,19 @@ def test_covered_nights_per_month_on_built_stays(spark):
     assert segs == [(1, d(2024, 1, 1), d(2024, 1, 5)), (2, d(2024, 1, 30), d(2024, 3, 2))]
     nights = sorted(tuple(r) for r in nights_per_month(covered_segments(stays, "k", "s", "e"), "k").collect())
     assert nights == [(1, d(2024, 1, 1), 4), (2, d(2024, 1, 1), 2), (2, d(2024, 2, 1), 29), (2, d(2024, 3, 1), 1)]
+
+
+def test_error_mode_returns_the_valid_listings(spark, root):
+    every = listings.validate_listing_documents(spark, root).collect()
+    valid = listings.validate_listing_documents(spark, root, mode="error").collect()
+    assert 0 < len(valid) < len(every) and all(r.valid for r in valid)
+    assert len(valid) == sum(r.valid for r in every)
+
+
+def test_any_amenity_with_null_arrays_and_repeats(spark, tmp_path):
+    from tallyspark.tables import schema
+    rows = [(1, ["Pool", "Pool"]), (2, ["Gym", "Pool", None]), (3, None), (4, []), (5, ["pool"]), (6, [None])]
+    spark.createDataFrame([(i, None, "x", None, None, None, None, None, a, None, None) for i, a in rows],
+                          schema("listings")).write.parquet(str(tmp_path / "listings.parquet"))
+    got = {r.property_id: r.matches for r in listings.listings_with_any_amenity(spark, str(tmp_path)).collect()}
+    assert got == {1: 1, 2: 2}

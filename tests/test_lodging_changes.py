@@ -77,3 +77,11 @@ def test_stamp_keeps_existing_stamps(spark):
     df = spark.createDataFrame([(1, old), (2, None)], "id long, updated_at timestamp")
     out = {r.id: r.updated_at for r in stamp_changes(df, F.col("id") == 2, now=F.lit(CLOCK)).collect()}
     assert out[1] == old and out[2] is not None
+
+
+def test_hosts_table_grows_with_each_run(spark, root, tmp_path):
+    from tallyspark.jobs import lodging_changes as lc
+    table = str(tmp_path / "hosts")
+    added = [lc.store_busiest_hosts(spark, root, hosts_table=table).count() for _ in range(2)]
+    assert added[0] == added[1] > 0
+    assert spark.read.parquet(table).count() == sum(added)

@@ -1,6 +1,7 @@
 import pytest
 
 from tallyspark.jobs import quality as q
+from tests.conftest import data_root
 from tests.oracle import assert_same
 
 CASES = [
@@ -78,3 +79,22 @@ def test_rows_a_microsecond_apart_are_different_rows(spark):
         UNION ALL SELECT 2, timestamp'2024-01-01 00:00:00Z', timestamp_ntz'2024-01-01 00:00:00.000002'
         UNION ALL SELECT 3, timestamp'2024-01-01 00:00:00Z', NULL UNION ALL SELECT 3, timestamp'2024-01-01 00:00:00Z', NULL""")
     assert {(r.row_key, r.rows) for r in shared_keys(rows, "t", ["id"]).collect()} == {("1", 2), ("2", 2)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_document_rules_match_sql(spark, scale):
+    root = data_root(scale)
+    assert_same(q.broken_document_rules(spark, root), q.BROKEN_DOCUMENT_RULES_SQL, root)
+
+
+def test_every_rule_builder_passes_and_fails(spark):
+    from pyspark.sql import functions as F
+    from tallyspark.operators import validation as v
+    rows = spark.createDataFrame(
+        [(1, "ab@c", ["x", "y"]), (2, "a", ["x", "x"]), (3, "abcdefgh", ["x", None]), (4, None, None), (5, "ab@", ["x", ""])],
+        "id int, t string, a array<string>")
+    rules = {"pattern": v.breaks_pattern(F.col("t"), "@"), "length": v.outside_length(F.col("t"), 2, 5),
+             "among": v.not_among(F.col("t"), ["a", "ab@"]), "elements": v.breaks_elements(F.col("a"), lambda x: x != "")}
+    got = {r.id: set(r.b) for r in rows.select("id", v.broken_rules(list(rules.items())).alias("b")).collect()}
+    assert got == {1: {"among"}, 2: {"pattern", "length", "elements"}, 3: {"pattern", "length", "among", "elements"},
+                   4: set(), 5: {"elements"}}

@@ -112,9 +112,37 @@ def test_admission_state_crosses_arrow_batches(spark):
     assert got == want
 
 
-def test_replay_runs_only_missing_stages(spark, root, tmp_path):
-    base = str(tmp_path / "partial")
-    rt.update_credit_limits(spark, root, base=f"{base}/update_credit")
-    partial = sorted(rt.replay_procedure_calls(spark, root, base=base).collect())
-    full = sorted(rt.replay_procedure_calls(spark, root, base=str(tmp_path / "full")).collect())
-    assert partial == full
+def test_replay_finishes_a_stage_stopped_after_its_decisions(spark, root, tmp_path):
+    full, cut = str(tmp_path / "full"), str(tmp_path / "cut")
+    want = sorted(rt.replay_procedure_calls(spark, root, base=full).collect())
+    # Only the decisions of one stage were written before the stop; another stage was complete.
+    spark.read.parquet(f"{full}/process_payment/decisions").write.parquet(f"{cut}/process_payment/decisions")
+    for part in ("decisions", "accounts", "done"):
+        spark.read.parquet(f"{full}/update_credit/{part}").write.parquet(f"{cut}/update_credit/{part}")
+    assert sorted(rt.replay_procedure_calls(spark, root, base=cut).collect()) == want
+    for table in ("bookings", "process_payment/payments", "update_credit/accounts"):
+        a, b = (spark.read.parquet(f"{base}/{table}") for base in (full, cut))
+        assert a.count() == b.count() and a.exceptAll(b).isEmpty()
+    statuses = {r.status for r in spark.read.parquet(f"{full}/bookings").select("status").distinct().collect()}
+    assert {"paid", "Reserved"} <= statuses
+
+
+def test_repeated_stays_are_admitted_once(spark):
+    import datetime as dt
+    import random
+    rng, day, rows = random.Random(3), dt.date(2024, 1, 1), []
+    for call in range(1, 801):
+        s = rng.randrange(12)
+        # made-up requests for one busy listing, many for the same dates
+        rows.append((call, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=rng.randrange(300)), 1, 7,
+                     day + dt.timedelta(s), day + dt.timedelta(s + rng.randrange(4))))
+    want, taken = {}, []
+    for call, _, _, _, s, e in sorted(rows, key=lambda r: (r[1], r[0])):
+        want[call] = s >= e or not any(a < e and s < b for a, b in taken)
+        if want[call] and s < e:
+            taken.append((s, e))
+    calls = spark.createDataFrame(rows, "call_id long, called_at timestamp, property_id long, user_id long, check_in date, check_out date")
+    none = spark.createDataFrame([], "booking_id long, property_id long, check_in date, check_out date, status string")
+    one = spark.createDataFrame([(1, 7)], "property_id long, user_id long")
+    got = rt.admit_bookings(calls, none, one, one).collect()
+    assert {r.call_id: r.admitted for r in got} == want
