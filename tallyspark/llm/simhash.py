@@ -174,5 +174,6 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
     roots = components(written(links(written(codes, "simhash-codes"), bits), "simhash-links"))
     rooted = rows.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "_root", F.coalesce("component", "fingerprint")).drop("component")
-    lowest = rooted.groupBy("_root").agg(F.min(key).alias("component"))
+    # Stored, so that the join can split a root that very many texts share.
+    lowest = written(rooted.groupBy("_root").agg(F.min(key).alias("component")), "simhash-lowest")
     return rooted.join(lowest, "_root").select(key, "fingerprint", "component")

@@ -10,7 +10,7 @@ lowest hash in the window.  Equal windows have equal anchors, and neighbouring
 windows mostly share theirs, so a few percent of all positions are counted.  The
 runs that occur more than once go to the next level as a bitmap of fixed size.
 A run that hits it by chance is counted again at the next level and costs
-time only; the last level compares the windows themselves, by 64-bit hashes.
+time only; in the end the windows themselves are compared, by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -78,7 +78,7 @@ def _candidates(texts: list[bytes | None], steps: list[int], length: int,
         runs = window_hashes(h, step)[at]
         hit = _hits(bitmap, runs)
         starts, at = starts[hit], at[hit]
-    step = steps[len(repeated)]
+    step = steps[min(len(repeated), len(steps) - 1)]
     at = np.unique(np.minimum(at, starts + length - step))
     return window_hashes(h, step)[at], at, owner[at], first
 
@@ -88,11 +88,10 @@ def _hits(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1) == 1
 
 
-def _bitmap(runs: DataFrame) -> np.ndarray | None:
-    """Bitmap of the runs that occur more than once, None if there are none."""
-    often = runs.groupBy("run").count().filter("count > 1").select(
-        F.col("run").bitwiseAND(BITMAP_BITS - 1).alias("bit"))
-    rows = often.groupBy(F.expr("bit div 32768").alias("bucket")).agg(
+def _bitmap(often: DataFrame) -> np.ndarray | None:
+    """Bitmap of the hashes in the column ``run``, None if there are none."""
+    bits = often.select(F.col("run").bitwiseAND(BITMAP_BITS - 1).alias("bit"))
+    rows = bits.groupBy(F.expr("bit div 32768").alias("bucket")).agg(
         F.bitmap_construct_agg(F.expr("bit % 32768")).alias("bits")).collect()
     bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
     for row in rows:
@@ -108,24 +107,26 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     found: list = []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, last = [np.frombuffer(b.value, np.uint8) for b in found], len(found) == len(steps) - 1
+        known = [np.frombuffer(b.value, np.uint8) for b in found]
         for batch in slices(batches, "text"):
             runs, at, owner, first = _candidates(batch.column("text").to_pylist(), steps, length, known)
             columns = [pa.array(runs.view(np.int64))]
-            if last:
+            if len(known) == len(steps):
                 keys = batch.column("row_key").to_numpy(zero_copy_only=False)
                 columns += [pa.array(keys[owner]), pa.array((at - first[owner]).astype(np.int32))]
             yield pa.RecordBatch.from_arrays(columns, names=["run", "row_key", "start"][:len(columns)])
 
-    for _ in steps[:-1]:
-        bitmap = _bitmap(docs.mapInArrow(run, "run bigint"))
+    for _ in steps:
+        # Stored, so that the join below reads both sides from shuffles of its own and a passage
+        # that very many texts share can be split over several tasks.
+        often = written(docs.mapInArrow(run, "run bigint").groupBy("run").count().filter("count > 1").select("run"),
+                        "repeated-runs")
+        bitmap = _bitmap(often)
         if bitmap is None:
             return docs.limit(0).select("row_key", F.array().cast("array<int>").alias("starts"))
         found = [*found, context.broadcast(bitmap.tobytes())]
-    windows = written(docs.mapInArrow(run, "run bigint, row_key bigint, start int"), "windows")
-    # Stored, so that the join below reads both sides from shuffles of its own and a passage
-    # that very many texts share can be split over several tasks.
-    often = written(windows.groupBy("run").count().filter("count > 1").select("run"), "repeated-windows")
+    # The texts are read again rather than storing all windows, most of which are in no other text.
+    windows = docs.mapInArrow(run, "run bigint, row_key bigint, start int")
     return windows.join(often, "run", "left_semi").groupBy("row_key").agg(
         F.sort_array(F.collect_set("start")).alias("starts"))
 
