@@ -27,7 +27,7 @@ from tallyspark.llm.words import slices
 from tallyspark.session import written
 
 #: Different words whose tokens a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 2_000_000
 
 
 class WordTokenizer(dict):
