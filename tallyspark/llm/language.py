@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.sampling import sample_per_class
+from tallyspark.llm.shipping import ship_library
 from tallyspark.llm.words import slices
 
 #: Columns of the presence vectors; n-grams are hashed onto them.
@@ -97,6 +98,7 @@ def identify(docs: DataFrame, model: Classifier, text: str = "text") -> DataFram
     ``und`` and 0, as does every text if the model was fitted on no rows.  Columns of
     ``docs`` with the new names are replaced.
     """
+    ship_library(docs)
     own = [c for c in docs.columns if c not in ("lang_pred", "score")]
     df = docs.select(F.struct(*own).alias("own"), F.col(text).alias("text"))
     sent = docs.sparkSession.sparkContext.broadcast(model)

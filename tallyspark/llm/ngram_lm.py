@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.shipping import ship_library
 from tallyspark.llm.words import hash_words, split_all, window_hashes
 
 #: Bits of an n-gram's key.
@@ -90,6 +91,7 @@ def score_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", pe
     counts as half an occurrence.  Null and blank texts have no words, score 0 and a null
     mean.  Repeated rows count as texts of their own and are scored alike.
     """
+    ship_library(docs)
     size = docs.agg(F.sum(F.length(text)), F.count("*")).first()
     batches = max(1, math.ceil((size[0] or 0) / BATCH_CHARS))
     parts = 1 << max(0, math.ceil(math.log2(max(1, (size[0] or 0) / 4 / PART_NGRAMS))))

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.llm.shipping import ship_library
 from tallyspark.llm.words import slices
 from tallyspark.session import written
 
@@ -69,6 +70,7 @@ def tokenize(docs: DataFrame, tokenizer: str, text: str = "text", length: int =
     other columns of ``docs``, ``piece`` from 0, ``start`` (ids of the text before it), ``length`` and
     ``ids`` (little-endian 32-bit).  Only texts with more than ``length`` ids are cut.
     """
+    ship_library(docs)
     new = ["piece", "start", "length", "ids"]
     own = [c for c in docs.columns if c != text and c not in new]
     df = docs.select(F.struct(*own, *([] if own else [F.lit(0).alias("_")])).alias("own"),
@@ -211,6 +213,7 @@ def pack(pieces: DataFrame, size: int = 2048, length: str = "length") -> DataFra
     The rows of a sequence fill it from offset 0 without gaps, at most ``size`` tokens in
     all.  ``length`` must lie between 1 and ``size``.  An empty table gives an empty result.
     """
+    ship_library(pieces)
     own = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     stored = written(pieces.select(F.struct(*own).alias("own"), F.col(length).alias("length"),
                                    F.spark_partition_id().alias("part")), "pieces")

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import components
+from tallyspark.llm.shipping import ship_library
 from tallyspark.llm.words import slices
 from tallyspark.session import written
 
@@ -58,6 +59,7 @@ def fingerprint(text: bytes | None, shingle: int = 4) -> int:
 
 def fingerprints(docs: DataFrame, text: str, key: str, shingle: int = 4) -> DataFrame:
     """``key`` and ``fingerprint`` (long, two's complement) of every row of ``docs``."""
+    ship_library(docs)
     df = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,6 +140,7 @@ def links(codes: DataFrame, bits: int = 4, leaf: int = LEAF) -> DataFrame:
     """Links ``a``, ``b`` between different values of the column ``fingerprint``
     (distinct longs) that lie within ``bits`` of each other.  They span every group of
     near fingerprints and need not name all of its pairs."""
+    ship_library(codes)
     depth = max(0, math.ceil(math.log2(max(1, codes.count()) / leaf)))
     radius = bits // BLOCKS
 

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.shipping import ship_library
 from tallyspark.llm.words import hash_words, slices, split_all, window_hashes
 from tallyspark.session import written
 
@@ -150,6 +151,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 35) -> Dat
     and shorter texts lose nothing.
     Columns of ``docs`` with the new names are replaced.
     """
+    ship_library(docs)
     new = ["n_words", "n_removed", "kept_text", "kept_sha256"]
     docs = docs.drop(*(c for c in new if c != text))
     own = [c for c in docs.columns if c != text]

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.llm.shipping import ship_library
 from tallyspark.session import written
 
 #: Vectors in a block of queries and in a block of candidates.
@@ -93,6 +94,7 @@ def top_k(table: DataFrame, is_query: str, k: int = 5, vector: str = "embedding"
     non-finite component, take no part, nor do rows with a null key.  A repeated row is one
     candidate.  Vectors of different lengths are not compared.
     """
+    ship_library(table)
     whole = F.transform(F.col(vector).cast("array<double>"), lambda v: F.floor(v * scale).cast("double"))
     sound = F.size(vector).between(1, 1 << 20) & F.forall(
         vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.language import letters
 from tallyspark.llm.sampling import held_out, sample_per_class
+from tallyspark.llm.shipping import ship_library
 from tallyspark.llm.words import slices
 
 #: Characters on each side of a hit that tell quotation from abuse.
@@ -206,6 +207,7 @@ def score(docs: DataFrame, model: Model, text: str = "text", threshold: float =
     Whole texts are read, and nothing but the text.  Null and empty texts score like a text without
     hits.  Columns of ``docs`` with the new names are replaced.
     """
+    ship_library(docs)
     own = [c for c in docs.columns if c not in ("score", "predicted")]
     df = docs.select(F.struct(*own).alias("own"), F.col(text).alias("text"))
     sent = docs.sparkSession.sparkContext.broadcast(model)

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.shipping import ship_library
+
 
 class Rule(NamedTuple):
     """``verdict`` for URLs whose host is ``host`` or a subdomain of it and whose path
@@ -114,6 +116,7 @@ def filter_urls(pages: DataFrame, rules: list[Rule], url: str = "url", key: str
     ``rules``.  A URL that no rule fits, such as null or one without a host, has a
     null ``rule`` and the verdict ``default``.
     """
+    ship_library(pages)
     df = pages.select(F.col(key).alias("key"), host_of(url).alias("host"), path_of(url).alias("path"))
     ranked = sorted(rules, key=lambda r: -len(r.name))
 
