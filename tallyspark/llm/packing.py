@@ -15,6 +15,7 @@ numbered within their length and never moved to one place.
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from collections.abc import Iterator
 
@@ -29,34 +30,49 @@ from tallyspark.session import written
 
 #: Different words whose tokens a worker remembers.
 REMEMBERED = 2_000_000
+#: Marks that may follow a word; without the bar, which special tokens hold.
+PUNCTUATION = string.punctuation.replace("|", "").encode()
+#: Last of the Latin letters that have one code point each in normalized text.
+LAST_LATIN = "\u024f"
 
 
 class WordTokenizer(dict):
     """Little-endian 32-bit token ids of words, each tokenized when it is first asked for.
 
-    For tokenizers that never join text across white space, ignore case, and split letters
-    from punctuation."""
+    For byte-level tokenizers that never join text across white space, ignore case, and split
+    letters from punctuation.  Normalizing and splitting take most of the time that one word needs,
+    so words of Latin letters, which neither would change, go straight to the model."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
         self.tokenizer = Tokenizer.from_file(path)
+        self.split = self.tokenizer.model.tokenize
+        self.spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def __missing__(self, word: bytes) -> bytes:
         small = word if b"|" in word else word.lower()  # special tokens such as <|end|> have a case
+        stem = small.rstrip(PUNCTUATION)
         if small != word:
             ids = self[small]
-        elif word[-1:] in b",." and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
+        elif stem != small and stem[-4:].decode("utf-8", "ignore")[-1:].lower().isalpha():
+            ids = self[stem] + self[small[len(stem):]]
+        elif small.isalpha():
+            ids = array("I", [t.id for t in self.split(small.decode())]).tobytes()
         else:
-            ids = array("I", self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids).tobytes()
+            text = small.decode("utf-8", "replace")
+            if text.isalpha() and max(text) <= LAST_LATIN and text == text.lower():
+                ids = array("I", [t.id for t in self.split(self.spell(text)[0][0])]).tobytes()
+            else:
+                ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(self) < REMEMBERED:  # the frequent words are met first
             self[word] = ids
         return ids
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Token ids of each text."""
-        return [b"".join(map(self.__getitem__, t.split())) if t else b"" for t in texts]
+        return [b"".join(map(self.__getitem__, (t if b"|" in t else t.lower()).split())) if t else b"" for t in texts]
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}

@@ -37,6 +37,17 @@ def test_pieces_fill_sequences_and_give_the_texts_back(spark, scale):
         assert [x[1] for x in own] == [2048 * k for k in range(len(own))]
 
 
+def test_words_get_the_ids_of_the_whole_text():
+    parts = ["a", "B", "\u00c9", "e\u0301", "'s", "'T", "s", ".", "!", "&&", "<|endoftext|>", "|", "1", "\u0130", "\u00df", "\u017f",
+             "\u01c5", "\u0338", "=", "\u5b57", "\u03a3", "\u00a0", "\u2028", "\u00aa", "-", "'ll", " ", "\n"]
+    rng = np.random.default_rng(3)
+    texts = ["".join(rng.choice(parts, rng.integers(1, 9))) for _ in range(20_000)]
+    got = packing.WordTokenizer(TOKENIZER).encode([t.encode() for t in texts])
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    for text, ids in zip(texts, got):
+        assert np.frombuffer(ids, np.uint32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_plan_holds_every_piece_once():
     rng = np.random.default_rng(2)
     for size, n in ((16, 40), (64, 5000), (2048, 100_000), (8, 0), (8, 1)):
