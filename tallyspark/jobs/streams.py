@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.session import new_work_dir
 from tallyspark.streaming import reactions as r
-from tallyspark.streaming.runner import append_to_files, insert_stream, latest_rows, upsert_batches
+from tallyspark.streaming.runner import append_to_files, current_table, insert_stream, keep_current
 from tallyspark.tables import read_table
 
 
@@ -67,15 +67,15 @@ def decrement_stock_on_order_line(spark: SparkSession, root: str, base: str | No
                                   source: str | None = None) -> DataFrame:
     """Lower each product's stock by the quantity of every new order line.
 
-    Running totals per product live in the state store; each micro-batch writes
-    the changed totals to a folder named by its batch id, so a retried batch is
-    never subtracted twice.  The current stock is the products table minus the
-    latest totals."""
+    Running totals per product live in the state store.  Each micro-batch writes
+    the stock table anew as a version of its own below ``<base>/stock``: the products
+    table minus the totals, so a retried batch is never subtracted twice."""
     base = base or new_work_dir(spark, "stock")
     stream = (insert_stream(spark, source, "orderdetails") if source else _inserts(spark, root, "orderdetails"))
-    upsert_batches(r.stock_usage(stream), f"{base}/usage", f"{base}/checkpoint")
-    usage = latest_rows(spark, f"{base}/usage", ["product_code"], ["used", "lines"])
-    return r.current_stock(read_table(spark, root, "products"), usage)
+    products = read_table(spark, root, "products")
+    keep_current(r.stock_usage(stream), f"{base}/stock", f"{base}/checkpoint", ["product_code"],
+                 finish=lambda usage: r.current_stock(products, usage))
+    return current_table(spark, f"{base}/stock").drop("used")
 
 
 DECREMENT_STOCK_ON_ORDER_LINE_SQL = """
@@ -103,8 +103,8 @@ def stream_daily_payment_totals(spark: SparkSession, root: str, base: str | None
     """Per-day totals of completed payments, updated after each batch."""
     base = base or new_work_dir(spark, "daily_payments")
     stream = (insert_stream(spark, source, "payments") if source else _inserts(spark, root, "payments"))
-    upsert_batches(r.daily_payment_totals(stream), f"{base}/totals", f"{base}/checkpoint")
-    return latest_rows(spark, f"{base}/totals", ["day"], ["payments", "amount"])
+    keep_current(r.daily_payment_totals(stream), f"{base}/totals", f"{base}/checkpoint", ["day"])
+    return current_table(spark, f"{base}/totals")
 
 
 STREAM_DAILY_PAYMENT_TOTALS_SQL = """
@@ -120,8 +120,8 @@ def stream_listing_rating_summary(spark: SparkSession, root: str, base: str | No
     reviews stream in."""
     base = base or new_work_dir(spark, "rating_summary")
     stream = (insert_stream(spark, source, "reviews") if source else _inserts(spark, root, "reviews"))
-    upsert_batches(r.listing_rating_summary(stream), f"{base}/summary", f"{base}/checkpoint")
-    return latest_rows(spark, f"{base}/summary", ["property_id"], ["reviews", "rated", "mean_rating"])
+    keep_current(r.listing_rating_summary(stream), f"{base}/summary", f"{base}/checkpoint", ["property_id"])
+    return current_table(spark, f"{base}/summary")
 
 
 STREAM_LISTING_RATING_SUMMARY_SQL = """

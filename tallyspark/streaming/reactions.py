@@ -64,11 +64,11 @@ def stock_usage(lines: DataFrame) -> DataFrame:
 
 
 def current_stock(products: DataFrame, usage: DataFrame) -> DataFrame:
-    """Every product with its stock lowered by its usage (may go negative)."""
+    """Every product with its stock lowered by its usage (may go negative), and the usage."""
     return (products.select("product_code", "quantity_in_stock").join(usage, "product_code", "left")
             .select("product_code",
                     (F.col("quantity_in_stock") - F.coalesce("used", F.lit(0))).cast("long").alias("quantity_in_stock"),
-                    F.coalesce("lines", F.lit(0)).alias("lines")))
+                    F.coalesce("lines", F.lit(0)).alias("lines"), F.coalesce("used", F.lit(0)).alias("used")))
 
 
 def daily_payment_totals(payments: DataFrame) -> DataFrame:

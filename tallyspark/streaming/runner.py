@@ -33,25 +33,33 @@ def append_to_files(stream: DataFrame, out: str, checkpoint: str, name: str | No
     q.start().awaitTermination()
 
 
-def upsert_batches(stream: DataFrame, out: str, checkpoint: str,
-                   transform: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Drain an aggregating stream in update mode: each micro-batch writes the
-    rows whose totals changed to ``<out>/batch=<id>``.  Writing to a folder named
-    by the batch id makes a retried batch overwrite its own output, never add
-    to it.  Read the current table with :func:`latest_rows`."""
+def keep_current(stream: DataFrame, out: str, checkpoint: str, key: list[str],
+                 finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Drain an aggregating stream in update mode and keep its current table:
+    micro-batch N writes the whole table to ``<out>/version=<N>``, made of version
+    N-1 and the rows whose totals changed.  A retried batch overwrites its own
+    version, never adds to it, and readers of an older version are not disturbed.
+
+    ``finish`` turns the totals into the table to keep, which must still hold the
+    columns of ``stream``.  Read the table with :func:`current_table`."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch) if transform else batch
-        rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
+        totals, values = batch, [c for c in batch.columns if c not in key]
+        if batch_id:
+            before = batch.sparkSession.read.parquet(f"{out}/version={batch_id - 1:012d}")
+            both = (before.select(batch.columns).withColumn("_new", F.lit(0))
+                    .unionByName(batch.withColumn("_new", F.lit(1))))
+            totals = (both.groupBy(*key).agg(F.max_by(F.struct(*values), "_new").alias("_v"))
+                      .select(*key, "_v.*"))
+        table = finish(totals) if finish else totals
+        table.write.mode("overwrite").parquet(f"{out}/version={batch_id:012d}")
 
     (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
      .outputMode("update").trigger(availableNow=True).start().awaitTermination())
 
 
-def latest_rows(spark: SparkSession, out: str, key: list[str], columns: list[str]) -> DataFrame:
-    """The current table kept by :func:`upsert_batches`: per key, the row from
-    the latest batch that changed it."""
+def current_table(spark: SparkSession, out: str) -> DataFrame:
+    """The latest version written by :func:`keep_current`."""
     stored = spark.read.parquet(out)
-    value = F.struct(*[F.col(c) for c in columns])
-    latest = stored.groupBy(*key).agg(F.max_by(value, F.col("batch")).alias("_v"))
-    return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in columns])
+    latest = stored.agg(F.max("version")).first()[0]  # rows never leave the table, so only a table that is still empty gives null
+    return stored.filter(F.col("version") == F.lit(latest)).drop("version")

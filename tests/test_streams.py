@@ -57,6 +57,26 @@ def test_many_batches_and_restarts_match_sql(spark, root, tmp_path, job, sql):
     assert_same(result, sql, root)
 
 
+def test_stock_table_is_current_after_every_batch(spark, root, tmp_path):
+    from tests.oracle import duck
+    arriving, staged, base = tmp_path / "arriving", tmp_path / "staged", tmp_path / "run"
+    arriving.mkdir()
+    staged.mkdir()
+    for n, path in enumerate(split_into_files(root, "orderdetails", str(staged), parts=3)):
+        shutil.copy(path, arriving / os.path.basename(path))
+        st.decrement_stock_on_order_line(spark, root, base=str(base), source=str(arriving))
+        table = spark.read.parquet(str(base / "stock" / f"version={n:012d}"))
+        want = duck(root).execute(f"""
+            SELECT p.product_code, p.quantity_in_stock - coalesce(SUM(d.quantity_ordered), 0), COUNT(d.product_code)
+            FROM products p LEFT JOIN (SELECT DISTINCT * FROM '{arriving}/*.parquet') d USING (product_code)
+            GROUP BY p.product_code, p.quantity_in_stock""").fetchall()
+        got = [tuple(r) for r in table.select("product_code", "quantity_in_stock", "lines").collect()]
+        assert sorted(got) == sorted(want)
+    # A start without new lines leaves the table as it is.
+    again = st.decrement_stock_on_order_line(spark, root, base=str(base), source=str(arriving))
+    assert sorted(tuple(r) for r in again.collect()) == sorted(want)
+
+
 def test_restock_requests_each_low_line_once(spark, root, tmp_path):
     from tests.oracle import duck
     got = st.restock_on_order_line(spark, root, base=str(tmp_path / "r"))
