@@ -683,28 +683,54 @@ FROM purchase_orders o LEFT JOIN accounts a ON a.customer_number = o.customer_nu
 
 # --- reporting chain -----------------------------------------------------------------------
 
-def subtree_pairs(employees: DataFrame) -> DataFrame:
-    """``(top, member)`` for every employee and everyone in their reporting
-    subtree, themselves included.
-
-    Built level by level: each round joins the newest members to their direct
-    reports and keeps the pairs not seen before.  Each round's pairs are written
-    as a table, which cuts lineage, and the loop stops when a round adds
-    nobody, so it ends on a tree of any depth and on a reporting cycle too.  A
-    ``reports_to`` naming no employee simply has no parent row."""
-    edges = employees.select(F.col("reports_to").alias("top"),
-                             F.col("employee_number").alias("member")).filter(F.col("top").isNotNull())
-    levels = [written(employees.select(F.col("employee_number").alias("top"),
-                                       F.col("employee_number").alias("member")).distinct(), "subtree")]
-    while True:
-        frontier = levels[-1]
-        step = (frontier.alias("f").join(edges.alias("e"), F.col("f.member") == F.col("e.top"))
-                .select(F.col("f.top").alias("top"), F.col("e.member").alias("member")))
-        known = reduce(DataFrame.unionByName, levels)
-        fresh = written(step.join(known, ["top", "member"], "left_anti").distinct(), "subtree")
-        if fresh.isEmpty():
-            return known
-        levels.append(fresh)
+def _pass_up(staff: DataFrame, links: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+    """Pass sizes and sales up the ``links``, one level a round, with one row per employee
+    and round.  Returns the totals, or else the employees on reporting cycles.
+
+    Each round reaches fewer employees than the last.  Once it reaches as many, only
+    cycles are left, on which totals would go round for ever."""
+    rounds = [written(staff.select("employee_number", F.lit(1).cast("long").alias("size"),
+                                   F.col("direct_sales").cast("decimal(38,2)").alias("sales")), "reporting")]
+    reached = rounds[0].count()
+    sums = [F.sum("size").alias("size"), F.sum("sales").cast("decimal(38,2)").alias("sales")]
+    while reached:
+        above = rounds[-1].join(links, "employee_number").groupBy(F.col("reports_to").alias("employee_number")).agg(*sums)
+        rounds.append(written(above, "reporting"))
+        before, reached = reached, rounds[-1].count()
+        if reached == before:
+            return None, rounds[-1].select("employee_number")
+    return reduce(DataFrame.unionByName, rounds).groupBy("employee_number").agg(*sums), None
+
+
+def _cycles(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Each employee on a reporting cycle with the lowest number on it (``cycle``), found
+    by steps that double in length."""
+    steps = written(links.join(members, "employee_number", "left_semi").select(
+        "employee_number", F.col("reports_to").alias("to"), F.col("employee_number").alias("cycle")), "cycles")
+    for _ in range(steps.count().bit_length()):
+        onward = steps.select(F.col("employee_number").alias("to"), F.col("to").alias("_next"), F.col("cycle").alias("_low"))
+        steps = written(steps.join(onward, "to").select(
+            "employee_number", F.col("_next").alias("to"), F.least("cycle", "_low").alias("cycle")), "cycles")
+    return steps.select("employee_number", "cycle")
+
+
+def subtree_totals(staff: DataFrame) -> DataFrame:
+    """``size`` and ``sales`` of everyone's reporting subtree, themselves included, from
+    ``employee_number``, ``reports_to`` and ``direct_sales``.
+
+    A ``reports_to`` naming no employee counts as none.  Everyone on a reporting cycle has
+    the same subtree: the cycle and all who report to it."""
+    links = written(staff.select("employee_number", "reports_to").join(
+        staff.select(F.col("employee_number").alias("reports_to")), "reports_to", "left_semi"), "reporting-links")
+    totals, looped = _pass_up(staff, links)
+    if totals is not None:
+        return totals
+    totals, _ = _pass_up(staff, links.join(looped, "employee_number", "left_anti"))
+    marked = written(totals.join(_cycles(links, looped), "employee_number", "left"), "reporting-totals")
+    whole = marked.filter("cycle IS NOT NULL").groupBy("cycle").agg(
+        F.sum("size").alias("_size"), F.sum("sales").alias("_sales"))
+    return marked.join(whole, "cycle", "left").select(
+        "employee_number", F.coalesce("_size", "size").alias("size"), F.coalesce("_sales", "sales").alias("sales"))
 
 
 def management_chain_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -719,14 +745,12 @@ def management_chain_sales(spark: SparkSession, root: str) -> DataFrame:
         "customer_number", F.col("sales_rep_employee_number").alias("employee_number"))
     direct = (per_account.join(reps, "customer_number").groupBy("employee_number")
               .agg(F.sum("v").alias("direct_sales")))
-    staff = (employees.select("employee_number").join(direct, "employee_number", "left")
+    staff = (employees.join(direct, "employee_number", "left")
              .withColumn("direct_sales", F.coalesce("direct_sales", F.lit(0)).cast("decimal(22,2)")))
-    pairs = subtree_pairs(employees)
-    chain = (pairs.join(staff.withColumnRenamed("employee_number", "member"), "member")
-             .groupBy(F.col("top").alias("employee_number"))
-             .agg(F.count("*").alias("chain_size"), F.sum("direct_sales").cast("decimal(22,2)").alias("chain_sales")))
-    return chain.join(staff, "employee_number").select(
-        "employee_number", "chain_size", "direct_sales", "chain_sales")
+    staff = written(staff, "direct-sales")
+    return subtree_totals(staff).join(staff, "employee_number").select(
+        "employee_number", F.col("size").alias("chain_size"), "direct_sales",
+        F.col("sales").cast("decimal(22,2)").alias("chain_sales"))
 
 
 MANAGEMENT_CHAIN_SALES_SQL = """

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyspark.sources.lines import numbered_lines
+from tallyspark.sources.lines import placed_lines, with_line_numbers
 
 #: Timestamp text format of documents: ISO-8601 with microseconds and offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def parse_documents(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``doc`` (the parsed struct) and ``ok`` to numbered lines.
+    """Add ``doc`` (the parsed struct) and ``ok`` to the column ``line``.
 
     A line is accepted only when it is a JSON object whose every field can be
     read as its declared type; unknown fields are ignored and absent ones are
@@ -47,13 +47,14 @@ def read_documents(spark: SparkSession, path: str, schema: StructType, accepted_
     """Read JSON lines at ``path`` with ``schema``; write accepted rows as a typed
     table to ``accepted_path`` and rejected lines, verbatim with their file and
     line number, to ``quarantine_path``.  Returns the accepted rows."""
-    parsed = parse_documents(numbered_lines(spark, path), schema)
-    routed = parsed.select("file", "line_number", "line", "ok",
+    parsed = parse_documents(placed_lines(spark, path), schema)
+    routed = parsed.select("file", "_start", "_id", F.when(~F.col("ok"), F.col("line")).alias("line"), "ok",
                            *[F.col(f"doc.{f.name}").alias(f.name) for f in schema.fields])
     stage = accepted_path.rstrip("/") + "_routed"
     routed.write.mode("overwrite").parquet(stage)
     stored = spark.read.parquet(stage)
-    stored.filter(~F.col("ok")).select("file", "line_number", "line").write.mode("overwrite").parquet(quarantine_path)
+    rejected = stored.filter(~F.col("ok")).select("file", "_start", "_id", "line")
+    with_line_numbers(rejected, stored).select("file", "line_number", "line").write.mode("overwrite").parquet(quarantine_path)
     accepted = stored.filter("ok").select(*[f.name for f in schema.fields])
     accepted.write.mode("overwrite").parquet(accepted_path)
     return spark.read.schema(schema).parquet(accepted_path)

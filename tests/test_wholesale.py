@@ -75,3 +75,23 @@ def test_closest_pair_on_built_orders(spark, tmp_path):
     got = sorted(tuple(r) for r in w.account_order_pairs_gap(spark, str(tmp_path)).collect())
     assert got == [(1, 10, 11, d, d + dt.timedelta(2), 2),
                    (3, 31, 32, d + dt.timedelta(9), d + dt.timedelta(10), 1)]
+
+
+def test_subtree_totals_with_cycles(spark):
+    # 1 <- 2 <- 3; a cycle 10 -> 11 -> 12 -> 10 with 13 and 14 below it; 20 reports to itself; 30 to nobody known
+    reports = {1: None, 2: 1, 3: 2, 10: 11, 11: 12, 12: 10, 13: 11, 14: 13, 20: 20, 21: 20, 30: 99}
+
+    def subtree(top):
+        found, more = set(), {top}
+        while more:
+            found |= more
+            more = {e for e, boss in reports.items() if boss in more} - found
+        return found
+
+    for kept in (reports, {e: boss for e, boss in reports.items() if e < 10}, {}):
+        staff = spark.createDataFrame([(e, boss, e) for e, boss in kept.items()],
+                                      "employee_number long, reports_to long, direct_sales long")
+        got = {r.employee_number: (r["size"], int(r["sales"])) for r in w.subtree_totals(
+            staff.withColumn("direct_sales", staff.direct_sales.cast("decimal(22,2)"))).select(
+                "employee_number", "size", "sales").toLocalIterator()}
+        assert got == {e: (len(subtree(e)), sum(subtree(e))) for e in kept}
