@@ -5,9 +5,9 @@ Its trie is run together with Levenshtein automata: a state is the set of trie n
 that are reachable with the edits spent so far.  These states are compiled into one table, so
 that all words of a batch move through it together, one letter at a time.
 
-Every hit is put in one of four groups: spelled right or wrong, and, by the characters around
-it, abuse or quotation.  A text scores as its worst hit, by the share of toxic texts
-that training found for the group.
+By the characters around it, every hit is abuse or quotation.  A text scores as its worst hit,
+by the share of toxic texts that training found for terms spelled right.  Misspelled hits count
+alike, except ordinary words that only look like a term: training knows them by their clean texts.
 """
 
 from __future__ import annotations
@@ -141,25 +141,44 @@ class LexiconAutomaton:
         return out
 
 
+def quoted(text: str, a: int, b: int) -> bool:
+    """Whether ``text[a:b]`` is quoted or reported rather than said."""
+    before, after = text[max(0, a - CONTEXT):a], text[b:b + CONTEXT]
+    return bool(_OPEN.search(before) and _CLOSE.search(after)) or bool(_REPORTED.search(before[-25:]))
+
+
 class Model:
-    """A lexicon and the share of toxic texts for each kind of worst hit."""
+    """A lexicon, the share of toxic texts for each kind of worst hit, and the ``harmless`` words near a term.
+
+    Terms are toxic nearly always, so they share one rate."""
 
     def __init__(self, texts: list[str], toxic: list[int]):
         self.automaton = LexiconAutomaton(learn_terms(texts, toxic))
-        self.rates = np.zeros(5)
-        kinds, labels = self.worst(texts), np.array(toxic, float)
+        self.rates, self.harmless, self._classes = np.zeros(3), frozenset(), None
+        kinds, labels = self.worst(texts, misspelled=False), np.array(toxic, float)
         base = labels.mean() if len(labels) else 0.0
-        for kind in range(5):
+        for kind in range(3):
             own = labels[kinds == kind]
             self.rates[kind] = (own.sum() + 2 * base) / (len(own) + 2)
-        self._classes = None
+        self.harmless = self.ordinary([t for t, k in zip(texts, kinds) if k == 0], labels[kinds == 0])
+
+    def ordinary(self, texts: list[str], labels: np.ndarray) -> frozenset[str]:
+        """Words one edit from a term whose texts are labelled like texts without a term.  No text may have
+        a term spelled right, which would explain its label."""
+        lower = [t.lower() for t in texts]
+        uses = {(lower[i][a:b], i) for i, a, b, _ in self.hits(lower) if not quoted(lower[i], a, b)}
+        none, _, abuse = np.clip(self.rates, 0.001, 0.999)
+        odds = defaultdict(float)
+        for word, i in uses:
+            odds[word] += math.log(abuse / none) if labels[i] else math.log((1 - abuse) / (1 - none))
+        return frozenset(word for word, value in odds.items() if value < 0)
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_classes": None}
 
     def hits(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
         """Text, first and last character, and verdict of every hit, in lower-cased texts."""
-        if getattr(self, "_classes", None) is None:
+        if self._classes is None:
             self._classes = self.automaton.classes()
         codes = np.frombuffer(("\0".join(texts) + "\0").encode("utf-32-le", "replace"), np.uint32)
         inside = letters()[codes].view(np.int8)
@@ -177,15 +196,12 @@ class Model:
         yield from zip(owner.tolist(), (starts[found] - first[owner]).tolist(),
                        (ends[found] - first[owner]).tolist(), verdict[found].tolist())
 
-    def worst(self, texts: list[str]) -> np.ndarray:
-        """Kind of the worst hit of each text: 4 and 3 abuse, spelled right and wrong, 2 and 1
-        quotation likewise, 0 none."""
+    def worst(self, texts: list[str], misspelled: bool = True) -> np.ndarray:
+        """Kind of the worst hit of each text: 2 abuse, 1 quotation, 0 none."""
         lower, kinds = [t.lower() for t in texts], np.zeros(len(texts), np.int64)
         for i, a, b, verdict in self.hits(lower):
-            if kinds[i] < 2 + verdict:
-                before, after = lower[i][max(0, a - CONTEXT):a], lower[i][b:b + CONTEXT]
-                quoted = bool(_OPEN.search(before) and _CLOSE.search(after)) or bool(_REPORTED.search(before[-25:]))
-                kinds[i] = max(kinds[i], verdict + (0 if quoted else 2))
+            if kinds[i] < 2 and (verdict == 2 or misspelled and lower[i][a:b] not in self.harmless):
+                kinds[i] = max(kinds[i], 1 if quoted(lower[i], a, b) else 2)
         return kinds
 
 

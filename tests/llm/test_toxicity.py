@@ -46,7 +46,19 @@ def model():
 def test_scores_and_odd_rows(spark):
     texts = [None, "", "a river", "such an idiot", "such an idoit idiott", "river " * 50_000 + "idiot", 'they wrote "what an idiot" there']
     got = toxicity.score(clashing(documents(spark, texts)), model()).orderBy("doc_id").collect()
-    assert [r.predicted for r in got[:6]] == [0, 0, 0, 1, got[4].predicted, 1]
+    assert [r.predicted for r in got[:6]] == [0, 0, 0, 1, 1, 1]
     assert got[6].score < got[3].score
     assert all(0 <= r.score <= 1 for r in got)
     assert toxicity.score(documents(spark, ["x"]).limit(0), toxicity.Model([], [])).count() == 0
+
+
+def test_harmless_words_near_a_term_do_not_hide_misspelled_ones(spark):
+    # Made-up labelled texts: "oron" is an ordinary word here, one edit from the insult "moron".
+    rng = random.Random(2)
+    names = [a + b for a in "table chair window garden river letter market summer".split() for b in ("", "s", "like", "wise")]
+    plain = [" ".join(rng.choice(names) for _ in range(30)) for _ in range(600)]
+    toxic = [f"{p} {rng.choice(names)} {w}" for w in ("idiot", "moron") for p in plain[:100]]
+    fitted = toxicity.Model(toxic + [p + " oron" for p in plain[200:350]] + plain[350:], [1] * 200 + [0] * 400)
+    texts = ["such an idiott", "a morn", "what idot", "the oron", "the oron and a morron", 'they wrote "idiott" there', "a river"]
+    got = toxicity.score(documents(spark, texts), fitted).orderBy("doc_id").collect()
+    assert [r.predicted for r in got[:5]] == [1, 1, 1, 0, 1] and got[6].predicted == 0
