@@ -42,7 +42,7 @@ class Term(NamedTuple):
 
 
 def learn_terms(texts: list[str], toxic: list[int], most: int = 64) -> list[Term]:
-    """At most ``most`` terms that occur in toxic texts alone, or nearly so, and too often for that
+    """At most ``most`` words and stems, and the words of these stems, that occur in toxic texts alone, or nearly so, and too often for that
     to be chance."""
     seen, bad, words = Counter(), Counter(), defaultdict(Counter)
     for text, label in zip(texts, toxic):
@@ -66,9 +66,11 @@ def learn_terms(texts: list[str], toxic: list[int], most: int = 64) -> list[Term
     stems = {p for p in strong if not any(p[:n] in strong for n in range(4, len(p)))}
     terms = []
     for stem in sorted(stems, key=lambda p: (-bad[p], p))[:most]:
-        word, n = max(words[stem].items(), key=lambda x: (x[1], x[0]))
-        # One word behind nearly all hits is the term itself.
-        terms.append(Term(word, False) if n >= 0.9 * sum(words[stem].values()) else Term(stem, True))
+        # A stem matches when spelled right only, so the words seen more than once are terms too.
+        often = [w for w, n in sorted(words[stem].items()) if n > 1]
+        terms += [Term(w, False) for w in often]
+        if max(words[stem].values()) < 0.9 * sum(words[stem].values()):  # else one word is the term itself
+            terms.append(Term(stem, True))
     return terms
 
 
@@ -83,7 +85,7 @@ class LexiconAutomaton:
         self.alphabet = sorted({c for t in terms for c in t.text})
         self.longest = max((len(t.text) + 1 for t in terms), default=0)
         trie: list[dict[str, int]] = [{}]
-        word_end, stem_end, fuzzy = set(), set(), defaultdict(bool)
+        word_end, stem_end, fuzzy = {}, set(), defaultdict(bool)
         for term in terms:
             node = 0
             for c in term.text:
@@ -92,7 +94,10 @@ class LexiconAutomaton:
                 if node == len(trie):
                     trie.append({})
             fuzzy[node] |= not term.stem and len(term.text) >= 5
-            (stem_end if term.stem else word_end).add(node)
+            if term.stem:
+                stem_end.add(node)
+            else:
+                word_end[node] = 1 if len(term.text) >= 5 else 0  # edits allowed
         hit = (-1, 0)  # a stem was read; nothing after it matters
 
         def closed(state: set) -> frozenset:
@@ -130,7 +135,7 @@ class LexiconAutomaton:
         self.table = np.array([rows[i] for i in range(len(rows))], np.int32)
         self.verdict = np.zeros(len(rows), np.int8)
         for state, i in states.items():
-            ends = [e for n, e in state if n < 0 or n in word_end]
+            ends = [e for n, e in state if e <= (0 if n < 0 else word_end.get(n, -1))]
             self.verdict[i] = 2 - min(ends) if ends else 0
 
     def classes(self) -> np.ndarray:

@@ -15,7 +15,8 @@ def within_one_edit(a, b):
 
 def test_automaton_matches_edit_distance():
     # Mild insults and words near them, made up for the test.
-    terms = [Term("idiot", False), Term("moron", False), Term("scum", False), Term("trash", False), Term("clown", False), Term("vequ", True)]
+    terms = [Term("idiot", False), Term("moron", False), Term("scum", False), Term("trash", False), Term("clown", False), Term("vequ", True),
+             Term("vequx", False), Term("scumbag", False)]
     automaton, rng = LexiconAutomaton(terms), random.Random(3)
     classes, tried = automaton.classes(), ["idiot", "idiots", "diot", "iidiot", "idioot", "xdiot", "scum", "scu", "vequx", "vequxyz", "veq", "trsh"]
     for _ in range(5000):
@@ -62,3 +63,15 @@ def test_harmless_words_near_a_term_do_not_hide_misspelled_ones(spark):
     texts = ["such an idiott", "a morn", "what idot", "the oron", "the oron and a morron", 'they wrote "idiott" there', "a river"]
     got = toxicity.score(documents(spark, texts), fitted).orderBy("doc_id").collect()
     assert [r.predicted for r in got[:5]] == [1, 1, 1, 0, 1] and got[6].predicted == 0
+
+
+def test_misspelled_words_of_a_stem_are_found(spark):
+    # Made-up insults that share the stem "grobl".
+    rng = random.Random(4)
+    names = [a + b for a in "table chair window garden river letter market summer".split() for b in ("", "s", "like", "wise")]
+    plain = [" ".join(rng.choice(names) for _ in range(30)) for _ in range(400)]
+    toxic = [f"{p} {rng.choice(names)} grobl{rng.choice(['ing', 'er', 'isch', 'ette'])}" for p in plain[:150]]
+    fitted = toxicity.Model(toxic + plain[150:], [1] * 150 + [0] * 250)
+    texts = ["you groblette", "you goblette", "you grovlisch", "you rrobling", "you groblonk", "you global"]
+    got = toxicity.score(documents(spark, texts), fitted).orderBy("doc_id").collect()
+    assert [r.predicted for r in got] == [1, 1, 1, 1, 1, 0]
