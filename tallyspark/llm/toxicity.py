@@ -41,13 +41,16 @@ class Term(NamedTuple):
     stem: bool
 
 
-def learn_terms(texts: list[str], toxic: list[int], most: int = 64) -> list[Term]:
-    """At most ``most`` words and stems, and the words of these stems, that occur in toxic texts alone, or nearly so, and too often for that
-    to be chance."""
+def learn_terms(texts: list[str], toxic: list[int]) -> list[Term]:
+    """All words and stems, and the words of these stems, that occur in toxic texts alone, or nearly so,
+    and too often for that to be chance.  Words of fewer than four letters count whole."""
+    def starts(word: str) -> set[str]:
+        return {word[:n] for n in range(min(4, len(word)), min(9, len(word) + 1))}
+
     seen, bad, words = Counter(), Counter(), defaultdict(Counter)
     for text, label in zip(texts, toxic):
-        own = {w for w in re.findall(r"[^\W\d_]{4,}", text.lower()) if len(w) <= 24}
-        parts = {w[:n] for w in own for n in range(4, min(9, len(w) + 1))}
+        own = {w for w in re.findall(r"[^\W\d_]+", text.lower()) if len(w) <= 24}
+        parts = {p for w in own for p in starts(w)}
         seen.update(parts)
         if label:
             bad.update(parts)
@@ -59,13 +62,13 @@ def learn_terms(texts: list[str], toxic: list[int], most: int = 64) -> list[Term
     for text, label in zip(texts, toxic):
         own = re.findall(r"[^\W\d_]+", text.lower()) if label else []
         for last, w in zip(["", *own], own):
-            for p in {w[:n] for n in range(4, min(9, len(w) + 1))} & strong:
+            for p in starts(w) & strong:
                 before[p].add(last)
                 words[p][w] += 1
     strong = {p for p in strong if len(before[p]) * -math.log(share) > chance}
     stems = {p for p in strong if not any(p[:n] in strong for n in range(4, len(p)))}
     terms = []
-    for stem in sorted(stems, key=lambda p: (-bad[p], p))[:most]:
+    for stem in sorted(stems):
         # A stem matches when spelled right only, so the words seen more than once are terms too.
         often = [w for w, n in sorted(words[stem].items()) if n > 1]
         terms += [Term(w, False) for w in often]

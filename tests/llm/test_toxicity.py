@@ -75,3 +75,15 @@ def test_misspelled_words_of_a_stem_are_found(spark):
     texts = ["you groblette", "you goblette", "you grovlisch", "you rrobling", "you groblonk", "you global"]
     got = toxicity.score(documents(spark, texts), fitted).orderBy("doc_id").collect()
     assert [r.predicted for r in got] == [1, 1, 1, 1, 1, 0]
+
+
+def test_lexicon_keeps_rare_and_short_terms():
+    # Made-up insults: 100 of eight letters and one of three.
+    rng = random.Random(5)
+    names = [a + b for a in "table chair window garden river letter market summer".split() for b in ("", "s", "like", "wise")]
+    insults = ["zog", *("".join(rng.choices("bdfgkpvz", k=8)) for _ in range(100))]
+    toxic = [f"{name} {w} {rng.choice(names)}" for w in insults for name in names]
+    plain = [" ".join(rng.choices(names, k=5)) + " zo zogs" for _ in range(3200)]
+    fitted = toxicity.Model(toxic + plain, [1] * len(toxic) + [0] * len(plain))
+    assert (fitted.worst([f"such {w}" for w in insults]) == 2).all()
+    assert (fitted.worst(["zo", "zogs", "og", "zug"]) == 0).all()
