@@ -101,6 +101,27 @@ def test_dump_of_real_size_loses_nothing(spark, tmp_path):
     assert rejected == ["(5002,'b','m','p',NOW())", "(5007,'cut off"]
 
 
+def test_dump_strings_may_hold_statement_ends(spark, tmp_path):
+    src = tmp_path / "dump"
+    src.mkdir()
+    # made-up dump text for the test: strings and comments with a semicolon before a raw line break
+    names = {i: f"it\\'s; {i};\n\"then;\n;\nINSERT INTO users VALUES (0);\nend" if i % 3 else f"n{i}" for i in range(300)}
+    rows = [f"({i},'{n}','m','p',NULL)" for i, n in names.items()]
+    (src / "a.sql").write_text("/* a;\nb's */\n" + "".join(
+        f"INSERT INTO users VALUES {','.join(rows[i:i + 5])};\n" for i in range(0, 300, 5)))
+    # made up as well: a stray quote costs its own statement only
+    (src / "b.sql").write_text("INSERT INTO users VALUES (900,'a;\nb','m','p',NULL),(901,'c','m','p',NULL);\n"
+                               "INSERT INTO users VALUES (902,'x,NULL);\nINSERT INTO users VALUES (903,'d','m','p',NULL);\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        out = read_insert_dump(spark, str(src), "users", schema("users"), str(tmp_path / "u"), str(tmp_path / "r"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = sorted((r.user_id, r.name) for r in out.collect())
+    assert got == [(i, n.replace("\\'", "'")) for i, n in names.items()] + [(900, "a;\nb"), (901, "c"), (903, "d")]
+    assert [r.tuple for r in spark.read.parquet(str(tmp_path / "r")).collect()] == ["(902,'x,NULL)"]
+
+
 def test_documents_reject_text_after_the_object(spark, tmp_path):
     # made-up lines for the test
     (tmp_path / "docs.json").write_text("\n".join([
