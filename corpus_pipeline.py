@@ -29,12 +29,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep of each group of near duplicates the document with the lowest id.  Of rows that share an id one
-    stays; rows without an id cannot be told apart and all stay."""
-    found = simhash.near_duplicates(docs)
-    first = found.filter(F.col("doc_id") == F.col("component")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.filter(F.col("doc_id").isNull())).select(docs.columns)
+    """Keep of each group of near duplicates the document with the lowest id.  Ids need not be unique: rows with
+    different texts are different documents, and those without an id come last."""
+    keyed = docs.withColumn("_row", F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")))
+    found = simhash.near_duplicates(keyed, key="_row")
+    first = found.filter(F.col("_row") == F.col("component")).select("_row").distinct()
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def drop_repeated_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,3 +23,10 @@ def test_odd_rows(spark):
             assert stage(spark, docs, "").count() >= 0
     near = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts), "").collect()
     assert {r.doc_id for r in near} - {5} == {0, 2, 3, 6, 7}
+
+
+def test_near_duplicates_with_shared_or_missing_ids(spark):
+    one, two, three = ("".join(f"{w}{i} " for i in range(60)) for w in ("river", "table", "garden"))
+    docs = documents(spark, [one, two, two, three, three, one], doc_id=[1, 1, None, None, None, 2])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, one), (1, two), (0, three)])
