@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import (
-    language, mixing, ngram_lm, packing, quality, simhash, substrings, topk, toxicity, urls,
+    bpe, language, mixing, ngram_lm, packing, quality, simhash, substrings, topk, toxicity, urls,
 )
 from tallyspark.llm.sampling import held_out
 from tallyspark.tables import table_path
@@ -88,3 +88,12 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five embeddings with the highest inner product for every fiftieth one."""
     return topk.top_k(_read(spark, root, "embeddings"), "vec_id % 50 = 0")
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ids = bpe.encode(_read(spark, root, "documents").select("doc_id", "text"), path).drop("text")
+    return bpe.decode(ids, path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
