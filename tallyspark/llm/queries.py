@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import (
-    bpe, language, mixing, ngram_lm, packing, quality, simhash, substrings, topk, toxicity, urls,
+    alignment, bpe, language, mixing, ngram_lm, packing, quality, simhash, substrings, topk, toxicity, urls,
 )
 from tallyspark.llm.sampling import held_out
 from tallyspark.tables import table_path
@@ -90,6 +90,16 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return topk.top_k(_read(spark, root, "embeddings"), "vec_id % 50 = 0")
 
 
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common the matches are in all of them."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = alignment.align(_read(spark, root, "documents").select("doc_id", "text"), *paths)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"), *paths).select(
+        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best",
+        "count_sum", "groups_sha256")
+
+
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
