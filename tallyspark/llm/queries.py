@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import (
-    alignment, bpe, language, mixing, ngram_lm, packing, quality, simhash, substrings, topk, toxicity, urls,
+    alignment, bpe, language, mixing, ngram_lm, packing, quality, search, simhash, substrings, topk, toxicity, urls,
 )
 from tallyspark.llm.sampling import held_out
 from tallyspark.tables import table_path
@@ -90,6 +90,11 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return topk.top_k(_read(spark, root, "embeddings"), "vec_id % 50 = 0")
 
 
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that score highest for the text of every benchmark item."""
+    return search.search(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
 def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two tokenizers match in every document, and how common the matches are in all of them."""
     paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
