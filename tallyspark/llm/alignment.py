@@ -13,7 +13,6 @@ it is aligned once and remembered.
 from __future__ import annotations
 
 import json
-import os
 import re
 from array import array
 from collections.abc import Iterator
@@ -31,28 +30,36 @@ from tallyspark.session import written
 REMEMBERED = 250_000
 #: The blanks at which a text may be cut: those after something other than white space.
 WORD_START = re.compile(r"(?<=\S) ")
+#: White space with a blank after it, where a text may not be cut.
+NO_START = [chr(c) + " " for c in range(0x3001) if chr(c).isspace()]
+
+#: How byte-level tokenizer files split a text before they merge.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class Aligner:
     """Tokens of a byte-level tokenizer file and of a sentencepiece model, side by side."""
 
     def __init__(self, first: str, second: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
         with open(first, encoding="utf-8") as file:
-            pre = json.load(file)["pre_tokenizer"]
-        if pre["type"] != "ByteLevel" or not pre["use_regex"] or pre["add_prefix_space"]:
-            raise ValueError(f"{first} is no byte-level tokenizer that keeps blanks with the word after them")
-        self.first = Tokenizer.from_file(first)
-        self.first.encode_special_tokens = True  # their strings in a text are then ordinary text
+            told = json.load(file)
+        pre, vocab = told["pre_tokenizer"], told["model"]["vocab"]
+        made = [vocab["".join(m) if isinstance(m, list) else m.replace(" ", "", 1)] for m in told["model"]["merges"]]
+        if pre["type"] != "ByteLevel" or not pre["use_regex"] or pre["add_prefix_space"] or made != sorted(made):
+            raise ValueError(f"{first} is no byte-level tokenizer that numbers its tokens by merge and keeps blanks with words")
         self.second = sentencepiece.SentencePieceProcessor(model_file=second)
         shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]  # bytes that are spelled by their own letter
         hidden = [b for b in range(0x100) if b not in shown]
         letters = {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
-        special = self.first.get_added_tokens_decoder()
-        self.first_bytes = [b"" if i in special else bytes(letters[c] for c in self.first.id_to_token(i))
-                            for i in range(self.first.get_vocab_size())]
+        self.first_bytes = [b""] * (1 + max(vocab.values()))  # special tokens are ordinary text here
+        for token, i in vocab.items():
+            if i not in {t["id"] for t in told["added_tokens"]}:
+                self.first_bytes[i] = bytes(letters[c] for c in token)
+        #: The same tokenizer without the bookkeeping that the file's own library does for every call.
+        self.first = tiktoken.Encoding("first", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
+            raw: i for i, raw in enumerate(self.first_bytes) if raw})
         self.second_bytes, by_bytes = [], {}
         for i in range(self.second.get_piece_size()):
             piece = self.second.id_to_piece(i)
@@ -77,20 +84,19 @@ class Aligner:
         if b"".join([first[i] for i in a]) != raw or b"".join([second[i] for i in b]) != raw:
             return None
         groups, regular, pairs = [], [], []
-        i = j = from_i = from_j = ends_a = ends_b = 0
-        while i < len(a) or j < len(b):
-            if ends_a <= ends_b:
-                ends_a += len(first[a[i]])
-                i += 1
-            else:
+        j = from_i = from_j = ends_a = ends_b = 0
+        for i, token in enumerate(a, 1):
+            ends_a += len(first[token])
+            while ends_b < ends_a:
                 ends_b += len(second[b[j]])
                 j += 1
             if ends_a == ends_b:
-                groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
-                if i - from_i == j - from_j == 1 and self.same[a[from_i]] == b[from_j]:
-                    regular.append(a[from_i])
+                if i - from_i == j - from_j == 1 and self.same[token] == b[from_j]:
+                    regular.append(token)
+                    groups.append(self.told[token])
                 else:
-                    pairs.append(a[i - 1] << 32 | b[j - 1])
+                    pairs.append(token << 32 | b[j - 1])
+                    groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
                 from_i, from_j = i, j
         return (len(a), len(b), len(groups), ";".join(groups),
                 array("q", regular).tobytes(), array("q", pairs).tobytes())
@@ -105,16 +111,18 @@ class Aligner:
         new = list(fresh - again)
         if new:
             spaced = [f" {w}" for w in new]
-            left = self.first.encode_batch_fast(spaced, add_special_tokens=False)
             right = self.second.encode(new, num_threads=1)
-            for word, text, a, b in zip(new, spaced, left, right):
-                self.known[word] = self._align(text.encode(), a.ids, b)
+            for word, text, a, b in zip(new, spaced, map(self.first.encode_ordinary, spaced), right):
+                self.known[word] = self._align(text.encode(), a, b)
 
     def align(self, texts: list[str | None]) -> list[list[tuple]]:
         """The aligned words of each text; none for a text that the two do not spell alike."""
         split = []
         for text in texts:
-            words = WORD_START.split(text) if text else []
+            if text and (text[0] == " " or any(gap in text for gap in NO_START)):
+                words = WORD_START.split(text)
+            else:  # the same, but faster
+                words = text.split(" ") if text else []
             if len(words) > 1 and not words[-1]:  # a blank at the end
                 words[-2:] = [words[-2] + " "]
             split.append(words)

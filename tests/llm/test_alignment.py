@@ -68,7 +68,9 @@ def test_words_are_aligned_like_whole_texts():
              " ", " ", " ", "  ", "\x1f", "😀", "\0", "\x85"]
     texts = ["".join(rng.choice(parts, rng.integers(1, 10))) for _ in range(10_000)]
     aligner = alignment.Aligner(*PATHS)
-    left = aligner.first.encode_batch([" " + t for t in texts], add_special_tokens=False)
+    library = Tokenizer.from_file(PATHS[0])
+    library.encode_special_tokens = True
+    left = library.encode_batch([" " + t for t in texts], add_special_tokens=False)
     for text, words, a in zip(texts, aligner.align(texts), left):
         whole = aligner._align((" " + text).encode(), a.ids, aligner.second.encode(text))
         assert ";".join(w[3] for w in words) == (whole[3] if whole else ""), repr(text)
