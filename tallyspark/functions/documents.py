@@ -52,3 +52,10 @@ def json_is_number(doc: Column, path: str) -> Column:
 def json_number(doc: Column, path: str) -> Column:
     """The value as a double when it is a JSON number, else null."""
     return F.when(json_is_number(doc, path), F.try_variant_get(doc, path, "double"))
+
+
+def json_is_integer(text: Column | str, path: str) -> Column:
+    """True when JSON text holds at ``path`` a number written without fraction or exponent.  A variant
+    drops the zeros of ``5.00``, so the digits are read from the text."""
+    digits = F.get_json_object(_col(text), path).rlike("^-?[0-9]+$")
+    return json_is_number(parse_document(text), path) & F.coalesce(digits, F.lit(False))

@@ -32,6 +32,7 @@ SCHEMAS: dict[str, str] = {
                         "property_id bigint, user_id bigint, check_in date, check_out date, "
                         "booking_id bigint, amount decimal(10,2), payment_method string, "
                         "customer_number bigint, credit_limit decimal(10,2)"),
+    "user_changes": "change_id bigint, email string, name string, password string, updated_at timestamp",
     # wholesale business
     "offices": ("office_code string, city string, phone string, address_line1 string, "
                 "address_line2 string, state string, country string, postal_code string, "
@@ -70,6 +71,7 @@ SCHEMAS: dict[str, str] = {
 KEYS: dict[str, tuple[str, ...]] = {
     "users": ("user_id",), "listings": ("property_id",), "bookings": ("booking_id",),
     "reviews": ("review_id",), "payments": ("payment_id",), "procedure_calls": ("call_id",),
+    "user_changes": ("change_id",),
     "offices": ("office_code",), "employees": ("employee_number",),
     "products": ("product_code",), "accounts": ("customer_number",),
     "purchase_orders": ("order_number",), "orderdetails": ("order_number", "product_code"),
@@ -77,7 +79,7 @@ KEYS: dict[str, tuple[str, ...]] = {
 
 #: Tables whose rows sharing a key value are exact copies of one another, so a
 #: de-duplication may shuffle on the key alone.
-COPIES_SHARE_KEY = ("bookings", "reviews", "payments", "procedure_calls")
+COPIES_SHARE_KEY = ("bookings", "reviews", "payments", "procedure_calls", "user_changes")
 
 LODGING = ("users", "listings", "bookings", "reviews", "payments", "procedure_calls")
 WHOLESALE = ("offices", "employees", "products", "accounts", "purchase_orders", "orderdetails")
