@@ -56,7 +56,7 @@ class WordTokenizer(dict):
         stem = small.rstrip(PUNCTUATION)
         if small != word:
             ids = self[small]
-        elif stem != small and stem[-4:].decode("utf-8", "ignore")[-1:].lower().isalpha():
+        elif stem != small and self.stays(stem[-4:].decode("utf-8", "ignore")[-1:]):
             ids = self[stem] + self[small[len(stem):]]
         elif small.isalpha():
             ids = array("I", [t.id for t in self.split(small.decode())]).tobytes()
@@ -70,6 +70,12 @@ class WordTokenizer(dict):
             self[word] = ids
         return ids
 
+    @staticmethod
+    def stays(letter: str) -> bool:
+        """Whether a letter is split from the marks after it.  Letters of other scripts may first be
+        taken apart into a letter and a mark, which the tokenizer keeps with the marks that follow."""
+        return letter.lower().isalpha() and letter <= LAST_LATIN
+
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Token ids of each text."""
         return [b"".join(map(self.__getitem__, (t if b"|" in t else t.lower()).split())) if t else b"" for t in texts]
@@ -137,13 +143,13 @@ def best_configuration(price: np.ndarray, size: int) -> np.ndarray:
 
 def configurations(wanted: np.ndarray, size: int, passes: int = 200) -> list[tuple[np.ndarray, int]]:
     """Configurations and how often to use each, for ``wanted[n]`` pieces of length n.
-    Together they hold every piece exactly once."""
+    Together they hold every piece exactly once.  Never more sequences than packing best-fit alone."""
     wanted = wanted.astype(np.int64)
     some = np.flatnonzero(wanted)
     if not len(some):
         return []
     base = np.zeros(size + 1)
-    base[some] = some / size
+    base[some] = (some / size) ** 1.01  # of equally full configurations the one with longer pieces
     used = np.zeros(size + 1)  # how much of each length the solution holds so far
     plan: dict[bytes, float] = {}
     for _ in range(passes):
@@ -162,7 +168,8 @@ def configurations(wanted: np.ndarray, size: int, passes: int = 200) -> list[tup
         if n:
             out.append((one, n))
             left -= n * one
-    return out + best_fit(left, size)
+    plans = out + best_fit(left, size), best_fit(wanted, size)
+    return min(plans, key=lambda made: sum(times for _, times in made))
 
 
 def best_fit(wanted: np.ndarray, size: int) -> list[tuple[np.ndarray, int]]:

@@ -48,6 +48,24 @@ def test_words_get_the_ids_of_the_whole_text():
         assert np.frombuffer(ids, np.uint32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_marks_after_letters_of_all_scripts():
+    rng = np.random.default_rng(11)
+    letters = [chr(c) for c in range(0xAA, 0x30000) if chr(c).isalpha() and not 0x3400 < c < 0xD7A4]
+    texts = [f"{rng.choice(['', 'a', 'é'])}{c}{rng.choice(list('.,!?-&'))}" for c in letters]
+    got = packing.WordTokenizer(TOKENIZER).encode([t.encode() for t in texts])
+    want = Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)
+    for text, ids, one in zip(texts, got, want):
+        assert np.frombuffer(ids, np.uint32).tolist() == one.ids, repr(text)
+
+
+@pytest.mark.parametrize("mean,spread", [(5.5, 1.2), (6.5, 0.8), (4.0, 0.5), (7.2, 0.3)])
+def test_plan_needs_no_more_sequences_than_best_fit(mean, spread):
+    lengths = np.clip(np.random.default_rng(4).lognormal(mean, spread, 50_000), 1, 2048).astype(np.int64)
+    wanted = np.bincount(lengths, minlength=2049)
+    counts = [sum(times for _, times in plan) for plan in (packing.configurations(wanted, 2048), packing.best_fit(wanted, 2048))]
+    assert -(-lengths.sum() // 2048) <= counts[0] <= counts[1]
+
+
 def test_plan_holds_every_piece_once():
     rng = np.random.default_rng(2)
     for size, n in ((16, 40), (64, 5000), (2048, 100_000), (8, 0), (8, 1)):
