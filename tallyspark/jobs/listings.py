@@ -13,6 +13,7 @@ from tallyspark.functions.documents import (
     has_json_field, json_is_number, json_number, json_type, parse_document,
 )
 from tallyspark.functions.logic import first_match
+from tallyspark.jobs._store import store
 from tallyspark.operators.ordering import global_position
 from tallyspark.operators.relational import top_k, top_per_group
 from tallyspark.tables import read_table
@@ -115,17 +116,19 @@ WHERE address.country = 'Aldoria'
 
 
 def listings_with_any_amenity(spark: SparkSession, root: str,
-                              amenities: Sequence[str] = ("Pool", "Gym")) -> DataFrame:
-    """Listings that have at least one of ``amenities``, and how many of them.  Null and
-    empty arrays have none; a repeated entry counts once."""
-    wanted = F.array(*[F.lit(a) for a in amenities])
-    listings = read_table(spark, root, "listings").filter(F.arrays_overlap(F.col("amenities"), wanted))
-    return listings.select("property_id", "name", F.size(F.array_intersect("amenities", wanted)).alias("matches"))
+                              amenities: Sequence[str] = ("Pool", "Garden")) -> DataFrame:
+    """Listings that have at least one of ``amenities``.  Their number is written apart.
+
+    Null and empty arrays and null elements match nothing.  No requested amenity matches nothing either."""
+    wanted = F.array(*[F.lit(a) for a in amenities]).cast("array<string>")
+    found = read_table(spark, root, "listings").filter(
+        F.exists("amenities", lambda x: F.coalesce(F.array_contains(wanted, x), F.lit(False)))).select("property_id", "name")
+    store(found.agg(F.count("*").alias("listings")), "listings_with_any_amenity_count")
+    return found
 
 
 LISTINGS_WITH_ANY_AMENITY_SQL = """
-SELECT property_id, name, CAST(len(list_intersect(amenities, ['Pool', 'Gym'])) AS INTEGER) AS matches
-FROM listings WHERE list_has_any(amenities, ['Pool', 'Gym'])
+SELECT property_id, name FROM listings WHERE list_has_any(amenities, ['Pool', 'Garden'])
 """
 
 

@@ -15,7 +15,7 @@ from tallyspark.operators.quality import (
 from tallyspark.operators.validation import (
     breaks_elements, breaks_pattern, broken_rules, not_among, outside_length,
 )
-from tallyspark.tables import KEYS, LODGING, WHOLESALE, column_names, read_table
+from tallyspark.tables import KEYS, LODGING, WHOLESALE, column_names, distinct_rows, read_table
 
 #: Columns that may be null, per table; every other column is required.
 OPTIONAL = {
@@ -370,6 +370,27 @@ def _duck_wholesale_load():
 LOAD_WHOLESALE_TABLES_SQL = _duck_wholesale_load()
 
 
+#: Statuses that a column may hold, compared exactly.
+ALLOWED_STATUSES = {"bookings": ("pending", "confirmed", "cancelled", "paid"), "payments": ("pending", "completed", "failed")}
+
+
+def check_allowed_values(spark: SparkSession, root: str) -> DataFrame:
+    """Booking and payment statuses that are not in their column's list.  Null passes; repeated rows count once."""
+    return _union([
+        distinct_rows(read_table(spark, root, table).select(KEYS[table][0], "status").filter(not_among(F.col("status"), allowed)),
+                      table).select(F.lit(table).alias("table_name"), F.col(KEYS[table][0]).alias("row_id"),
+                                    F.lit("status").alias("column_name"), F.col("status").alias("value"))
+        for table, allowed in ALLOWED_STATUSES.items()])
+
+
+CHECK_ALLOWED_VALUES_SQL = """
+SELECT DISTINCT 'bookings' AS table_name, booking_id AS row_id, 'status' AS column_name, status AS value
+FROM bookings WHERE status NOT IN ('pending', 'confirmed', 'cancelled', 'paid')
+UNION ALL
+SELECT DISTINCT 'payments', payment_id, 'status', status FROM payments WHERE status NOT IN ('pending', 'completed', 'failed')
+"""
+
+
 def broken_document_rules(spark: SparkSession, root: str) -> DataFrame:
     """Users and listings that break a rule on the form of their values: ``table_name``,
     ``row_key`` and the names of the broken rules.  Null values break no rule."""

@@ -105,20 +105,20 @@ WHERE r = (SELECT MAX(r) FROM rev r2 WHERE r2.year = rev.year)
 
 def product_sales(parts: DataFrame, lines: DataFrame) -> DataFrame:
     """Net sales per product name within its ``p_type``.  Lines are pre-summed per part;
-    lines of unknown parts are left out."""
+    lines of unknown parts and of parts without a type are left out."""
     per_part = lines.groupBy("l_partkey").agg(F.sum(net_revenue()).alias("rev"))
-    joined = per_part.join(parts.select("p_partkey", "p_type", "p_name"), F.col("l_partkey") == F.col("p_partkey"))
-    return joined.groupBy("p_type", "p_name").agg(F.sum("rev").cast("double").alias("revenue"))
+    typed = parts.filter(F.col("p_type").isNotNull()).select("p_partkey", "p_type", "p_name")
+    return per_part.join(typed, F.col("l_partkey") == F.col("p_partkey")).groupBy("p_type", "p_name").agg(F.sum("rev").cast("double").alias("revenue"))
 
 
-def product_net_sales(spark: SparkSession, root: str) -> DataFrame:
+def product_sales_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Net sales of every product within its category."""
     return product_sales(read_table(spark, root, "part"), read_table(spark, root, "lineitem"))
 
 
-PRODUCT_NET_SALES_SQL = """
+PRODUCT_SALES_BY_CATEGORY_SQL = """
 SELECT p_type, p_name, CAST(SUM(CAST(l_extendedprice AS DECIMAL(18,2))
        * (1 - CAST(l_discount AS DECIMAL(6,4)))) AS DOUBLE) AS revenue
-FROM lineitem JOIN part ON l_partkey = p_partkey
+FROM lineitem JOIN part ON l_partkey = p_partkey WHERE p_type IS NOT NULL
 GROUP BY p_type, p_name
 """

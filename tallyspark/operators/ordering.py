@@ -34,3 +34,17 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     return (tagged.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
             .withColumn(name, local + F.col("_off") + 1)
             .drop("_pid", "_rid", "_off"))
+
+
+def total_before(df: DataFrame, key: str, coarse: str, fine: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same ``key`` that come earlier by (``coarse``, ``fine``).
+
+    The sums of each ``coarse`` value, such as a day, are added up first, so the rows of a hot key are sorted by day
+    in many tasks, and one task meets no more than one row for each day."""
+    keys = [key, coarse]
+    earlier = Window.partitionBy(key).orderBy(coarse).rowsBetween(Window.unboundedPreceding, -1)
+    steps = df.groupBy(*keys).agg(F.sum(value).alias("_sum")).select(
+        *keys, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*keys).orderBy(fine).rowsBetween(Window.unboundedPreceding, -1)
+    return df.withColumn("_own", F.coalesce(F.sum(value).over(within), F.lit(0))).join(steps, keys).withColumn(
+        name, F.col("_before") + F.col("_own")).select(*df.columns, name)

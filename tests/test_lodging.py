@@ -155,5 +155,6 @@ def test_any_amenity_with_null_arrays_and_repeats(spark, tmp_path):
     rows = [(1, ["Pool", "Pool"]), (2, ["Gym", "Pool", None]), (3, None), (4, []), (5, ["pool"]), (6, [None])]
     spark.createDataFrame([(i, None, "x", None, None, None, None, None, a, None, None) for i, a in rows],
                           schema("listings")).write.parquet(str(tmp_path / "listings.parquet"))
-    got = {r.property_id: r.matches for r in listings.listings_with_any_amenity(spark, str(tmp_path)).collect()}
-    assert got == {1: 1, 2: 2}
+    found = listings.listings_with_any_amenity
+    assert sorted(r.property_id for r in found(spark, str(tmp_path), ["Pool", "Gym", "Pool"]).collect()) == [1, 2]
+    assert found(spark, str(tmp_path), []).count() == 0

@@ -6,7 +6,7 @@ from tests.oracle import assert_same
 CASES = [
     (sales.top_customers_net_revenue, sales.TOP_CUSTOMERS_NET_REVENUE_SQL),
     (sales.category_net_sales, sales.CATEGORY_NET_SALES_SQL),
-    (sales.product_net_sales, sales.PRODUCT_NET_SALES_SQL),
+    (sales.product_sales_by_category, sales.PRODUCT_SALES_BY_CATEGORY_SQL),
     (sales.top_supplier_per_year, sales.TOP_SUPPLIER_PER_YEAR_SQL),
 ]
 
