@@ -1,3 +1,4 @@
+import pytest
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -130,3 +131,19 @@ def test_documents_reject_text_after_the_object(spark, tmp_path):
     out = read_documents(spark, str(tmp_path / "docs.json"), schema("listings"), str(tmp_path / "ok"), str(tmp_path / "bad"))
     assert sorted(r.property_id for r in out.collect()) == [4, 6]
     assert spark.read.parquet(str(tmp_path / "bad")).count() == 3
+
+
+@pytest.mark.parametrize("end", ["\r\n", "\n", " ", ""])
+def test_dump_with_any_line_ends_is_read_in_splits(spark, tmp_path, end):
+    from tallyspark.sources.dump import read_statements
+    src = tmp_path / "dump"
+    src.mkdir()
+    # made-up dump text for the test: strings and comments with semicolons and quotes in them
+    rows = [f"({i},'N; {i}','a{i}@x.test','it''s; \\\\','2024-01-01 00:00:00')" for i in range(2000)]
+    text = end.join(f"INSERT INTO users VALUES {r};" for r in rows)
+    comment = "-- don't; stop" + end if "\n" in end else "/* don't; stop */"
+    (src / "d.sql").write_bytes((comment + text + end + comment).encode())
+    out = read_insert_dump(spark, str(src), "users", schema("users"), str(tmp_path / "u"), str(tmp_path / "r"))
+    assert {(r.user_id, r.name, r.password) for r in out.collect()} == {(i, f"N; {i}", "it's; \\") for i in range(2000)}
+    assert spark.read.parquet(str(tmp_path / "r")).count() == 0
+    assert read_statements(spark, str(src)).count() >= 2000
