@@ -68,8 +68,8 @@ def decrement_stock_on_order_line(spark: SparkSession, root: str, base: str | No
     """Lower each product's stock by the quantity of every new order line.
 
     Running totals per product live in the state store.  Each micro-batch writes
-    the stock table anew as a version of its own below ``<base>/stock``: the products
-    table minus the totals, so a retried batch is never subtracted twice."""
+    the buckets of the stock table that hold its products anew below ``<base>/stock``: the
+    products table minus the totals, so a retried batch is never subtracted twice."""
     base = base or new_work_dir(spark, "stock")
     stream = (insert_stream(spark, source, "orderdetails") if source else _inserts(spark, root, "orderdetails"))
     products = read_table(spark, root, "products")

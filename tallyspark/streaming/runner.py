@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,33 +35,64 @@ def append_to_files(stream: DataFrame, out: str, checkpoint: str, name: str | No
     q.start().awaitTermination()
 
 
+def _newest(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
+    """The newest version of every bucket, of those written ahead of batch ``before`` if it is given.
+    File names tell the versions, so no data is read to find them."""
+    try:
+        files = spark.read.parquet(out).inputFiles()
+    except AnalysisException:  # no bucket is written yet
+        return None
+    newest: dict[str, str] = {}
+    for version, bucket in re.findall(r"/version=(\d+)/bucket=(\d+)/", "\n".join(files)):
+        if before is None or int(version) < before:
+            newest[bucket] = max(version, newest.get(bucket, version))
+    paths = [f"{out}/version={version}/bucket={bucket}" for bucket, version in newest.items()]
+    return spark.read.option("basePath", out).parquet(*paths).drop("version") if paths else None
+
+
 def keep_current(stream: DataFrame, out: str, checkpoint: str, key: list[str],
-                 finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Drain an aggregating stream in update mode and keep its current table:
-    micro-batch N writes the whole table to ``<out>/version=<N>``, made of version
-    N-1 and the rows whose totals changed.  A retried batch overwrites its own
-    version, never adds to it, and readers of an older version are not disturbed.
+                 finish: Callable[[DataFrame], DataFrame] | None = None, buckets: int = 16) -> None:
+    """Drain an aggregating stream in update mode and keep its current table in hash buckets of ``key``.
+
+    Micro-batch N writes only the buckets in which a total changed, to ``<out>/version=<N>/bucket=<B>``; all other
+    buckets stay where they are.  A retried batch builds on the versions before its own and overwrites its own, so it never
+    adds anything twice, and readers of older versions are not disturbed.
+
+    ``finish`` turns totals into the table to keep, which must still hold the columns of ``stream``.  It may add rows
+    for keys without totals; the first batch then writes all buckets.  Choose ``buckets`` so that one fits a task, and keep it
+    for the life of the table.  Read the table with :func:`current_table`."""
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
 
-    ``finish`` turns the totals into the table to keep, which must still hold the
-    columns of ``stream``.  Read the table with :func:`current_table`."""
+    def put(table: DataFrame, batch_id: int) -> None:
+        table.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{out}/version={batch_id:012d}")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        totals, values = batch, [c for c in batch.columns if c not in key]
-        if batch_id:
-            before = batch.sparkSession.read.parquet(f"{out}/version={batch_id - 1:012d}")
-            both = (before.select(batch.columns).withColumn("_new", F.lit(0))
+        spark, values = batch.sparkSession, [c for c in batch.columns if c not in key]
+        batch.persist()
+        changed = [r[0] for r in batch.select(bucket).distinct().collect()]
+        before = _newest(spark, out, batch_id)
+        totals = batch
+        if before is not None:
+            both = (before.filter(F.col("bucket").isin(changed)).select(batch.columns).withColumn("_new", F.lit(0))
                     .unionByName(batch.withColumn("_new", F.lit(1))))
             totals = (both.groupBy(*key).agg(F.max_by(F.struct(*values), "_new").alias("_v"))
                       .select(*key, "_v.*"))
-        table = finish(totals) if finish else totals
-        table.write.mode("overwrite").parquet(f"{out}/version={batch_id:012d}")
+        table = (finish(totals) if finish else totals).withColumn("bucket", bucket)
+        if before is not None:
+            table = table.filter(F.col("bucket").isin(changed))
+        put(table, batch_id)
+        batch.unpersist()
 
     (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
      .outputMode("update").trigger(availableNow=True).start().awaitTermination())
+    if _newest(stream.sparkSession, out) is None:  # nothing has arrived yet; a table without rows has no buckets either
+        none = stream.sparkSession.createDataFrame([], stream.schema)
+        table = finish(none) if finish else none
+        table.limit(0).write.mode("overwrite").parquet(f"{out}_columns")
+        put(table.withColumn("bucket", bucket), 0)
 
 
 def current_table(spark: SparkSession, out: str) -> DataFrame:
-    """The latest version written by :func:`keep_current`."""
-    stored = spark.read.parquet(out)
-    latest = stored.agg(F.max("version")).first()[0]  # rows never leave the table, so only a table that is still empty gives null
-    return stored.filter(F.col("version") == F.lit(latest)).drop("version")
+    """The table that :func:`keep_current` keeps, made of the newest version of every bucket."""
+    found = _newest(spark, out)
+    return spark.read.parquet(f"{out}_columns") if found is None else found.drop("bucket")

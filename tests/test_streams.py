@@ -62,10 +62,9 @@ def test_stock_table_is_current_after_every_batch(spark, root, tmp_path):
     arriving, staged, base = tmp_path / "arriving", tmp_path / "staged", tmp_path / "run"
     arriving.mkdir()
     staged.mkdir()
-    for n, path in enumerate(split_into_files(root, "orderdetails", str(staged), parts=3)):
+    for path in split_into_files(root, "orderdetails", str(staged), parts=3):
         shutil.copy(path, arriving / os.path.basename(path))
-        st.decrement_stock_on_order_line(spark, root, base=str(base), source=str(arriving))
-        table = spark.read.parquet(str(base / "stock" / f"version={n:012d}"))
+        table = st.decrement_stock_on_order_line(spark, root, base=str(base), source=str(arriving))
         want = duck(root).execute(f"""
             SELECT p.product_code, p.quantity_in_stock - coalesce(SUM(d.quantity_ordered), 0), COUNT(d.product_code)
             FROM products p LEFT JOIN (SELECT DISTINCT * FROM '{arriving}/*.parquet') d USING (product_code)
@@ -87,3 +86,34 @@ def test_restock_requests_each_low_line_once(spark, root, tmp_path):
         WHERE p.quantity_in_stock - d.quantity_ordered < 10""").fetchall())
     assert rows == want
     assert got.filter("requested_at IS NULL").count() == 0
+
+
+def test_batches_write_only_the_buckets_they_change(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from tallyspark.streaming.runner import current_table, keep_current
+    arriving, out, progress = str(tmp_path / "in"), str(tmp_path / "out"), tmp_path / "progress"
+
+    def drain(rows):
+        spark.createDataFrame(rows, "k long, n long").coalesce(1).write.mode("append").parquet(arriving)
+        stream = spark.readStream.schema("k long, n long").parquet(arriving).groupBy("k").agg(F.sum("n").alias("n"))
+        keep_current(stream, out, str(progress), ["k"], buckets=8)
+        return {r.k: r.n for r in current_table(spark, out).collect()}
+
+    def written(version):
+        return sorted(f for f in os.listdir(f"{out}/version={version:012d}") if f.startswith("bucket="))
+
+    assert drain([]) == {}
+    want = {k: 1 for k in range(100)}
+    assert drain([(k, 1) for k in range(100)]) == want
+    first = max(int(v[8:]) for v in os.listdir(out) if v.startswith("version="))
+    assert len(written(first)) == 8
+    want[7] = 6
+    assert drain([(7, 5)]) == want
+    second = max(int(v[8:]) for v in os.listdir(out) if v.startswith("version="))
+    assert second > first and len(written(second)) == 1 and len(written(first)) == 8
+    # a batch that was written but not committed runs again and adds nothing twice
+    for name in (f"{second}", f".{second}.crc"):
+        if (progress / "commits" / name).exists():
+            (progress / "commits" / name).unlink()
+    want[8] = 3
+    assert drain([(8, 2)]) == want
