@@ -15,7 +15,7 @@ from tallyspark.functions.documents import (
 from tallyspark.functions.logic import first_match
 from tallyspark.jobs._store import store
 from tallyspark.operators.ordering import global_position
-from tallyspark.operators.relational import top_k, top_per_group
+from tallyspark.operators.relational import ranked_page, top_k, top_per_group
 from tallyspark.tables import read_table
 
 RATING = "$.review_scores_rating"
@@ -308,9 +308,8 @@ WHERE mean_price BETWEEN 80 AND 120
 
 def listing_page(spark: SparkSession, root: str, skip: int = 20, size: int = 10) -> DataFrame:
     """One page of listings by nightly price, highest first (positions skip+1 ..)."""
-    from tallyspark.operators.relational import ranked_page
     listings = read_table(spark, root, "listings").select("property_id", "name", "price_per_night")
-    page = ranked_page(listings, [F.col("price_per_night").desc(), F.col("property_id")], skip, size)
+    page = ranked_page(listings, [("price_per_night", False), ("property_id", True)], skip, size)
     return page.select(F.col("position").cast("long"), "property_id", "name", "price_per_night")
 
 
