@@ -44,11 +44,14 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
     order = np.argsort(ids, kind="stable")
     vectors, ids = vectors[order], ids[order]
     own = query_ids[:, None] == ids[None, :]
+    # A sum of products up to 2^53 is exact in floating numbers, a larger one only in whole numbers.
+    reach = vectors.shape[1] * np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0)
+    exact = [x.astype(np.int64) if reach >= 1 << 53 else x for x in (queries, vectors)]
     floor = np.full(len(queries), -np.inf)
     alive = ~own
     for segments in RESOLUTIONS:
         bound = segment_statistics(queries, segments) @ segment_statistics(vectors, segments).T
-        bound += 1e-6 * (1 + np.abs(bound))  # rounding must not push a bound under the true score
+        bound += 1e-6 * (1 + np.abs(bound)) + reach * 2.0**-45  # rounding must not push a bound under the true score
         bound[~alive] = -np.inf
         if len(ids) > 2 * k:
             # Exact scores of the most promising vectors give a floor for the k-th best score.
@@ -58,8 +61,9 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
             floor = np.maximum(floor, np.partition(score, -k, axis=1)[:, -k])
         alive &= bound >= floor[:, None]
     q, c = np.nonzero(alive)
-    score = np.concatenate([np.einsum("nd,nd->n", queries[q[a:a + 65536]], vectors[c[a:a + 65536]])
-                            for a in range(0, len(q), 65536)] or [np.zeros(0)])
+    step = max(1, (1 << 24) // vectors.shape[1])
+    score = np.concatenate([np.einsum("nd,nd->n", exact[0][q[a:a + step]], exact[1][c[a:a + step]])
+                            for a in range(0, len(q), step)] or [np.zeros(0)])
     ranked = np.lexsort((c, -score, q))
     q, c, score = q[ranked], c[ranked], score[ranked]
     place = np.arange(len(q)) - np.searchsorted(q, q)
@@ -74,8 +78,9 @@ def _blocks(rows: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             table = batch.to_pandas()
             for (part, dim), same in table.groupby(["part", table["vector"].map(len)]):
-                for a in range(0, len(same), size):
-                    own = same[a:a + size]
+                most = max(1, min(size, (1 << 24) // dim))  # long vectors make smaller blocks
+                for a in range(0, len(same), most):
+                    own = same[a:a + most]
                     yield pa.RecordBatch.from_pydict({
                         "part": pa.array([part], pa.int32()), "dim": pa.array([dim], pa.int32()),
                         "ids": [own["id"].to_numpy().tobytes()], "vectors": [np.stack(own["vector"]).tobytes()]})
@@ -92,11 +97,11 @@ def top_k(table: DataFrame, is_query: str, k: int = 5, vector: str = "embedding"
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, ties to the smaller id; fewer
     rows where there are fewer candidates.  Vectors that are null or empty, or hold a null or
     non-finite component, take no part, nor do rows with a null key.  A repeated row is one
-    candidate.  Vectors of different lengths are not compared.
+    candidate.  Vectors of different lengths are not compared.  Scores are exact and must fit 64 bits.
     """
     ship_library(table)
     whole = F.transform(F.col(vector).cast("array<double>"), lambda v: F.floor(v * scale).cast("double"))
-    sound = F.size(vector).between(1, 1 << 20) & F.forall(
+    sound = (F.size(vector) > 0) & F.forall(
         vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     rows = written(table.filter(F.col(key).isNotNull() & sound).select(
         F.col(key).cast("bigint").alias("id"), whole.alias("vector"), F.expr(is_query).alias("query")).distinct(),

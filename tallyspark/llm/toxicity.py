@@ -49,7 +49,7 @@ def learn_terms(texts: list[str], toxic: list[int]) -> list[Term]:
 
     seen, bad, words = Counter(), Counter(), defaultdict(Counter)
     for text, label in zip(texts, toxic):
-        own = {w for w in re.findall(r"[^\W\d_]+", text.lower()) if len(w) <= 24}
+        own = set(re.findall(r"[^\W\d_]+", text.lower()))
         parts = {p for w in own for p in starts(w)}
         seen.update(parts)
         if label:

@@ -1,4 +1,5 @@
 import os
+import random
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ from tallyspark.llm import queries, topk
 
 
 def plain_top(ids, vectors, wanted, k):
-    whole, out = np.floor(256 * np.array(vectors, float)), []
+    whole, out = np.floor(256 * np.array(vectors, float)).astype(np.int64), []
     for q in wanted:
         score = whole @ whole[ids.index(q)]
         best = sorted((-int(s), i) for s, i in zip(score, ids) if i != q)[:k]
@@ -34,3 +35,12 @@ def test_ties_odd_rows_and_small_blocks(spark, monkeypatch, block):
     got = topk.top_k(table, "vec_id % 4 = 0", 3)
     assert sorted(map(tuple, got.collect())) == plain_top(list(range(60)), sound, list(range(0, 60, 4)), 3)
     assert topk.top_k(table.limit(0), "vec_id % 4 = 0").count() == 0
+
+
+def test_scores_beyond_the_whole_numbers_of_a_double(spark):
+    rng = random.Random(1)
+    rows = [[float(rng.randrange(-800_000, 800_000)) for _ in range(384)] for _ in range(40)]
+    rows += [[x + (1 / 256 if j == i else 0) for j, x in enumerate(rows[0])] for i in range(9)]  # differ in the last digits
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id bigint, embedding array<double>")
+    assert sorted(map(tuple, topk.top_k(table, "vec_id % 5 = 0", 5).collect())) == plain_top(
+        list(range(len(rows))), rows, list(range(0, len(rows), 5)), 5)

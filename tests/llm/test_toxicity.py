@@ -87,3 +87,10 @@ def test_lexicon_keeps_rare_and_short_terms():
     fitted = toxicity.Model(toxic + plain, [1] * len(toxic) + [0] * len(plain))
     assert (fitted.worst([f"such {w}" for w in insults]) == 2).all()
     assert (fitted.worst(["zo", "zogs", "og", "zug"]) == 0).all()
+
+
+def test_long_words_are_learned_too():
+    word = "schrecklicherunsinnvonobenbisunten"  # made up for the test
+    texts = [f"some {chr(97 + i % 26)}{i % 7} text {word if i % 4 == 0 else 'fine'}" for i in range(200)]
+    texts = [t.replace("text", f"text{chr(97 + i % 26)}{chr(97 + i // 26)}") for i, t in enumerate(texts)]
+    assert word in {t.text for t in toxicity.learn_terms(texts, [int(i % 4 == 0) for i in range(200)])}
