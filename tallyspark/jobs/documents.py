@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.documents import json_is_integer, json_number, parse_document
 from tallyspark.jobs._store import store, store_and_read
 from tallyspark.operators.ordering import global_position
+from tallyspark.operators.profiling import profile
 from tallyspark.operators.validation import breaks_pattern, not_among, outside_length, route, violations
 from tallyspark.tables import read_table
 
@@ -106,3 +107,7 @@ def normalize_amenities(spark: SparkSession, root: str) -> DataFrame:
     return owned.join(amenities, "amenity_id").select("property_id", "amenity_id", "name")
 
 
+def profile_listing_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The types that every field of the listing documents takes, how often and in what range: what validation rules
+    the stored documents can meet."""
+    return profile(read_table(spark, root, "listings"), ["name", "description", "amenities", "address"], ["review_scores"])

@@ -1,7 +1,11 @@
+import json
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.jobs import documents, listings, people, quality, reconciliation
+from tallyspark.operators.profiling import profile
 from tallyspark.tables import read_table, schema
 from tests.conftest import data_root
 from tests.oracle import assert_same
@@ -75,3 +79,65 @@ def test_stock_runs_out_in_order(spark):
     lines = spark.createDataFrame([(n, p, q, None, k) for n, p, q, k in lines], schema("orderdetails"))
     assert sorted(tuple(r) for r in reconciliation.allocate(products, orders, lines).collect()) == [
         (1, "a", 1, 0), (1, "b", 2, 0), (2, "a", 5, 5), (3, "a", 5, 1), (4, "a", 4, 4)]
+
+
+def plain_profile(rows):
+    """The profile by walking each document; ``rows`` are dictionaries with JSON text in review_scores."""
+    seen, kinds = defaultdict(list), {str: "string", bool: "bool", list: "array", dict: "object", int: "int", float: "double",
+                                      type(None): "null"}
+
+    def walk(field, value):
+        seen[field, kinds[type(value)]].append(
+            len(value) if isinstance(value, (str, list)) else float(value) if type(value) in (int, float) else None)
+        if isinstance(value, list) and not field.startswith("review_scores"):
+            for x in value:
+                walk(field + "[]", x)
+
+    def walk_address(address):
+        walk("address", address)
+        for name in ("country", "market", "location"):
+            walk(f"address.{name}", address[name]) if address else seen[f"address.{name}", "missing"].append(None)
+        place = address and address["location"]
+        for name in ("type", "coordinates", "is_location_exact"):
+            walk(f"address.location.{name}", place[name]) if place else seen[f"address.location.{name}", "missing"].append(None)
+
+    parsed = []
+    for r in rows:
+        for name in ("name", "description", "amenities"):
+            walk(name, r[name])
+        walk_address(r["address"])
+        try:
+            parsed.append(None if r["review_scores"] is None else json.loads(r["review_scores"]))
+            walk("review_scores", parsed[-1])
+        except ValueError:
+            seen["review_scores", "invalid"].append(None)
+    for key in {k for p in parsed if isinstance(p, dict) for k in p}:
+        for p in parsed + [None] * (len(rows) - len(parsed)):
+            if isinstance(p, dict) and key in p:
+                walk(f"review_scores.{key}", p[key])
+            else:
+                seen[f"review_scores.{key}", "missing"].append(None)
+    return {(f, t, len(v), *((min(v), max(v)) if v[0] is not None else (None, None))) for (f, t), v in seen.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_profile_matches_a_walk_over_the_documents(spark, scale):
+    rows = [r.asDict(recursive=True) for r in read_table(spark, data_root(scale), "listings").collect()]
+    got = documents.profile_listing_documents(spark, data_root(scale)).collect()
+    assert {tuple(r) for r in got} == plain_profile(rows) and len(got) == len({(r.field, r.type) for r in got})
+
+
+def test_profile_of_odd_documents(spark):
+    # Made-up documents with every JSON type, odd keys and broken text.
+    texts = [None, "", "no json", "[]", "[1, 2]", "5", " 5.0 ", '"héllo"', "true", "null", "{}", '{"a": 5, "b": 5.00}', '{"a": 1e1}',
+             '{"a": -7, "b": null}', '{"a": "5", "b": [1, {}]}', '{"a": {"c": 1}, "b": false}', '{"x.y": 1, "it\'s": "é👍", "": 0.5}',
+             '{"a": 123456789012345678901234567890}', '{"a": "", "b": ""}', '{"a": 5']
+    address = [None, (None, "m", None), ("c", "", (None, None, None)), ("é", None, ("Point", [1.5, None, -2.0], True))]
+    rows = [(["x" * k, None][k % 2], "", [None, [], [None, "ab"], ["a", "a"]][k % 4], address[k % 4], t) for k, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "name string, description string, amenities array<string>, address struct<country: string, market: "
+                               "string, location: struct<type: string, coordinates: array<double>, is_location_exact: boolean>>, "
+                               "review_scores string")
+    columns = ["name", "description", "amenities", "address"]
+    got = {tuple(r) for r in profile(df, columns, ["review_scores"]).collect()}
+    assert got == plain_profile([r.asDict(recursive=True) for r in df.collect()])
+    assert profile(df.limit(0), columns, ["review_scores"]).count() == 0
