@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.logic import norm_status
 from tallyspark.jobs._store import store, store_and_read
+from tallyspark.operators.cascades import Reference, cascade
 from tallyspark.operators.changes import delete_where, flag_keys, stamp_changes, update_one, update_where
 from tallyspark.operators.relational import top_k
-from tallyspark.tables import distinct_rows, read_table
+from tallyspark.tables import KEYS, distinct_rows, read_table
 
 
 def relabel_bad_reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -127,45 +128,25 @@ SELECT r.host_id, u.name, r.listings, r.rank FROM r JOIN users u ON u.user_id =
 """
 
 
-def cascade_delete(users: DataFrame, listings: DataFrame, bookings: DataFrame, reviews: DataFrame,
-                   payments: DataFrame, doomed_users: DataFrame) -> dict[str, DataFrame]:
-    """Removed ids per table when ``doomed_users`` (one column of user ids) are
-    deleted and every reference cascades: users -> listings, bookings, reviews,
-    payments; listings -> bookings, reviews; bookings -> reviews, payments.
-
-    The reference graph is acyclic, so one pass in dependency order reaches
-    every path; each step is a pair of key-flag joins, never a pair expansion."""
-    u = doomed_users.select(F.col(doomed_users.columns[0]).alias("user_id")).distinct()
-    gone_listings = listings.join(u.withColumnRenamed("user_id", "owner_id"), "owner_id",
-                                  "left_semi").select("property_id").distinct()
-    b = flag_keys(flag_keys(bookings.select("booking_id", "user_id", "property_id"), u, "user_id", "_u"),
-                  gone_listings, "property_id", "_l")
-    gone_bookings = b.filter(F.col("_u") | F.col("_l")).select("booking_id").distinct()
-    r = flag_keys(flag_keys(flag_keys(reviews.select("review_id", "user_id", "property_id", "booking_id"),
-                                      u, "user_id", "_u"), gone_listings, "property_id", "_l"),
-                  gone_bookings, "booking_id", "_b")
-    gone_reviews = r.filter(F.col("_u") | F.col("_l") | F.col("_b")).select("review_id").distinct()
-    p = flag_keys(flag_keys(payments.select("payment_id", "user_id", "booking_id"), u, "user_id", "_u"),
-                  gone_bookings, "booking_id", "_b")
-    gone_payments = p.filter(F.col("_u") | F.col("_b")).select("payment_id").distinct()
-    gone_users = users.join(u, "user_id", "left_semi").select("user_id").distinct()
-    return {"users": gone_users, "listings": gone_listings, "bookings": gone_bookings,
-            "reviews": gone_reviews, "payments": gone_payments}
+#: References of the lodging tables along which a delete goes on.
+USER_CASCADE = [
+    Reference("listings", "owner_id", "users", "user_id"),
+    *(Reference(table, "user_id", "users", "user_id") for table in ("bookings", "reviews", "payments")),
+    *(Reference(table, "property_id", "listings", "property_id") for table in ("bookings", "reviews")),
+    *(Reference(table, "booking_id", "bookings", "booking_id") for table in ("reviews", "payments")),
+]
 
 
 def cascade_delete_users(spark: SparkSession, root: str) -> DataFrame:
     """Delete the users with no creation stamp and everything that depends on
     them; each table is written without its removed rows."""
-    t = {n: read_table(spark, root, n) for n in ("users", "listings", "bookings", "reviews", "payments")}
-    doomed = t["users"].filter(F.col("created_at").isNull()).select("user_id")
-    gone = cascade_delete(t["users"], t["listings"], t["bookings"], t["reviews"], t["payments"], doomed)
-    keys = {"users": "user_id", "listings": "property_id", "bookings": "booking_id",
-            "reviews": "review_id", "payments": "payment_id"}
+    tables = {n: read_table(spark, root, n) for n in ("users", "listings", "bookings", "reviews", "payments")}
+    doomed = tables["users"].filter(F.col("created_at").isNull()).select("user_id")
+    gone = cascade(tables, KEYS, USER_CASCADE, {"users": doomed})
     removed = None
-    for name, ids in gone.items():
-        stored_ids = spark.read.parquet(store(ids, f"{name}_removed_ids"))
-        store(t[name].join(stored_ids, keys[name], "left_anti"), f"{name}_after_cascade")
-        part = stored_ids.select(F.lit(name).alias("table_name"), F.col(keys[name]).alias("row_id"))
+    for name, rows in tables.items():
+        store(rows.join(gone[name], list(KEYS[name]), "left_anti"), f"{name}_after_cascade")
+        part = gone[name].select(F.lit(name).alias("table_name"), F.col(KEYS[name][0]).alias("row_id"))
         removed = part if removed is None else removed.unionByName(part)
     return removed
 

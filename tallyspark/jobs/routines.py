@@ -80,8 +80,12 @@ def with_paid_status(bookings: DataFrame, decided: DataFrame) -> DataFrame:
 
 def admit_booking_requests(spark: SparkSession, root: str, base: str | None = None,
                            write_bookings: bool = True) -> DataFrame:
-    """Run every add-new-booking call in order; admitted stays are appended to
-    the bookings (status Reserved, price 15000.00) unless the caller writes them."""
+    """Run every add-new-booking call in order; admitted stays (status Reserved, price 15000.00) are
+    written as rows to append to the bookings, unless the caller writes them.
+
+    ``<base>/bookings_added`` holds the new rows alone, so the work grows with the calls and not with the stored
+    bookings; the stored folder and this one read together are the table.  A second run with the same ``base``
+    replaces the rows instead of repeating them."""
     checkpoint_root(spark)
     base = base or new_work_dir(spark, "admit_bookings")
     bookings = distinct_rows(read_table(spark, root, "bookings"), "bookings")
@@ -90,7 +94,7 @@ def admit_booking_requests(spark: SparkSession, root: str, base: str | None = No
     decided = spark.read.parquet(store(decided, "decisions", path=f"{base}/decisions"))
     if write_bookings:
         new_rows = reserved_bookings(decided, calls_of(spark, root, "add_new_booking"))
-        store(bookings.unionByName(new_rows), "bookings", path=f"{base}/bookings")
+        store(new_rows, "bookings_added", path=f"{base}/bookings_added")
     return decided
 
 
@@ -112,8 +116,8 @@ def settle_payments(calls: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def process_payment_requests(spark: SparkSession, root: str, base: str | None = None,
                              write_bookings: bool = True) -> DataFrame:
-    """Run every process-payment call in order; accepted calls are appended as
-    payments, and their bookings are written with status paid unless the caller writes them."""
+    """Run every process-payment call in order; ``<base>/payments_added`` gets one row to append to the payments for
+    each accepted call, and the bookings are written with theirs as paid unless the caller writes them."""
     checkpoint_root(spark)
     base = base or new_work_dir(spark, "process_payments")
     bookings = read_table(spark, root, "bookings")
@@ -127,7 +131,7 @@ def process_payment_requests(spark: SparkSession, root: str, base: str | None =
                     .select((F.lit(top) + F.col("rank")).alias("payment_id"), "booking_id",
                             "user_id", "amount", "payment_method", F.col("called_at").alias("payment_date"),
                             F.lit("confirmed").alias("status")))
-    store(payments.unionByName(new_payments), "payments", path=f"{base}/payments")
+    store(new_payments.select(payments.columns), "payments_added", path=f"{base}/payments_added")
     if write_bookings:
         store(with_paid_status(bookings, decided), "bookings", path=f"{base}/bookings")
     return decided.select("call_id", "booking_id", "user_id", "amount", "accepted")
@@ -198,8 +202,8 @@ def replay_procedure_calls(spark: SparkSession, root: str, base: str | None = No
     between them.  A stage is marked as done after its last output and not run again,
     so calling the job again with the same ``base`` resumes after a stop.
 
-    The end state is one table each: ``<base>/bookings`` with the new reservations and
-    the paid statuses, ``<base>/process_payment/payments`` and ``<base>/update_credit/accounts``.
+    The end state is ``<base>/bookings`` with the new reservations and the paid statuses,
+    ``<base>/update_credit/accounts``, and ``<base>/process_payment/payments_added`` with the rows to append to the payments.
     Returns one row per distinct call: call_id, procedure, accepted."""
     from concurrent.futures import ThreadPoolExecutor
     checkpoint_root(spark)

@@ -120,7 +120,7 @@ def test_replay_finishes_a_stage_stopped_after_its_decisions(spark, root, tmp_pa
     for part in ("decisions", "accounts", "done"):
         spark.read.parquet(f"{full}/update_credit/{part}").write.parquet(f"{cut}/update_credit/{part}")
     assert sorted(rt.replay_procedure_calls(spark, root, base=cut).collect()) == want
-    for table in ("bookings", "process_payment/payments", "update_credit/accounts"):
+    for table in ("bookings", "process_payment/payments_added", "update_credit/accounts"):
         a, b = (spark.read.parquet(f"{base}/{table}") for base in (full, cut))
         assert a.count() == b.count() and a.exceptAll(b).isEmpty()
     statuses = {r.status for r in spark.read.parquet(f"{full}/bookings").select("status").distinct().collect()}
@@ -146,3 +146,18 @@ def test_repeated_stays_are_admitted_once(spark):
     one = spark.createDataFrame([(1, 7)], "property_id long, user_id long")
     got = rt.admit_bookings(calls, none, one, one).collect()
     assert {r.call_id: r.admitted for r in got} == want
+
+
+def test_only_new_rows_are_appended(spark, root, tmp_path):
+    from tallyspark.tables import read_table
+    for _ in range(2):  # a second run does not repeat them
+        stays = rt.admit_booking_requests(spark, root, str(tmp_path)).filter("admitted").collect()
+        paid = rt.process_payment_requests(spark, root, str(tmp_path)).filter("accepted").collect()
+    bookings, payments = read_table(spark, root, "bookings"), read_table(spark, root, "payments")
+    added = spark.read.parquet(f"{tmp_path}/bookings_added")
+    assert {r.booking_id: (r.property_id, r.check_in) for r in added.collect()} == {r.booking_id: (r.property_id, r.check_in) for r in stays}
+    assert bookings.unionByName(added).count() == bookings.count() + len(stays)
+    more, top = spark.read.parquet(f"{tmp_path}/payments_added"), payments.selectExpr("max(payment_id)").first()[0]
+    assert sorted(r.payment_id for r in more.collect()) == [top + k for k in range(1, len(paid) + 1)]
+    assert sorted((r.booking_id, r.amount) for r in more.collect()) == sorted((r.booking_id, r.amount) for r in paid)
+    assert more.schema == payments.schema
