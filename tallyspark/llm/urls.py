@@ -4,13 +4,16 @@ Every rule becomes a glob over the canonical form of a URL: a dot, the host, and
 the path.  The globs are packed side by side into 64-bit words, one bit per
 symbol, and a batch of URLs is read character by character: one shift and one
 mask move every rule over every URL (Shift-And).  A wildcard is a symbol that
-keeps its bit set.
+keeps its bit set.  URLs that no host rule fits are judged by free patterns in the
+same way.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
+from urllib.parse import unquote_to_bytes
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,52 @@ class Rule(NamedTuple):
         return ["host*", *_bytes("." + self.host), *_bytes(self.path), "any*"]
 
 
+class Pattern(NamedTuple):
+    """``verdict`` for URLs whose canonical form ``.host/path`` matches ``pattern`` as a whole: ``*`` is any run
+    of characters without a slash, ``**`` any run."""
+
+    verdict: str
+    pattern: str
+
+    @property
+    def glob(self) -> list[bytes | str]:
+        found: list[bytes | str] = []
+        for part in re.split(r"(\*\*?)", self.pattern):
+            found += [{"*": "host*", "**": "any*"}[part]] if part.startswith("*") else _bytes(part)
+        return found
+
+    @property
+    def literals(self) -> int:
+        return len(self.pattern.encode()) - self.pattern.count("*")
+
+
+#: Hosts that advertise, track or gamble, and pages that hold no text of their own.
+PATTERNS = [
+    *(Pattern("block", f"**.{name}.**/**") for name in ("*casino*", "*-bets", "*-pills", "adult*", "ads-*", "spam*")),
+    *(Pattern("block", f"**{part}**") for part in ("/login", "/cart/", "/wp-admin/")),
+    *(Pattern("block", f"*/**.{ending}") for ending in ("exe", "zip", "jpg", "png")),
+]
+
+
+def canonical(host: str, path: str) -> bytes:
+    """``.host/path`` without user name, port and final dots of the host; percent codes of the path are decoded and its
+    ``.`` and ``..`` segments resolved."""
+    host = re.sub(r"\.*(:[0-9]*)?$", "", host.rpartition("@")[2], count=1)
+    found = unquote_to_bytes(path) if "%" in path else path.encode()
+    if b"/." in found:
+        kept: list[bytes] = []
+        segments = found.split(b"/")[1:]
+        for segment in segments:
+            if segment == b"..":
+                del kept[-1:]
+            elif segment != b".":
+                kept.append(segment)
+        if segments[-1] in (b".", b".."):
+            kept.append(b"")
+        found = b"/" + b"/".join(kept)
+    return b"." + host.encode() + (found or b"/")
+
+
 def _bytes(text: str) -> list[bytes]:
     return [bytes([b]) for b in text.encode()]
 
@@ -109,28 +158,41 @@ class Automaton:
 
 
 def filter_urls(pages: DataFrame, rules: list[Rule], url: str = "url", key: str = "page_id",
-                default: str = "allow") -> DataFrame:
-    """Judge every row of ``pages``: ``key``, ``host``, ``path``, ``rule`` and ``verdict``.
+                default: str = "allow", patterns: list[Pattern] = PATTERNS) -> DataFrame:
+    """Judge every row of ``pages``: ``key``, ``host``, ``path``, ``rule``, ``verdict`` and ``pattern``.
 
     The longest rule that fits a URL gives the verdict; of two of equal length the first in
-    ``rules``.  A URL that no rule fits, such as null or one without a host, has a
-    null ``rule`` and the verdict ``default``.
+    ``rules``.  A URL that no rule fits has a null ``rule`` and the verdict of the ``pattern`` with the most
+    literal characters that matches its canonical form, again the first of equals.  If there is none, as for null and
+    URLs without a host, the verdict is ``default``.  Repeated rows are judged alike and all kept.
     """
     ship_library(pages)
     df = pages.select(F.col(key).alias("key"), host_of(url).alias("host"), path_of(url).alias("path"))
     ranked = sorted(rules, key=lambda r: -len(r.name))
+    free = sorted(patterns, key=lambda p: -p.literals)
+
+    def first_fit(automaton: Automaton, texts: list[bytes]) -> np.ndarray:
+        """Number of the first glob that matches each text; that of all globs if there is none."""
+        fits = automaton.matches(texts)
+        return np.concatenate((fits, np.ones((len(texts), 1), bool)), axis=1).argmax(axis=1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = Automaton([r.glob for r in ranked])
+        by_host, by_pattern = Automaton([r.glob for r in ranked]), Automaton([p.glob for p in free])
         names = np.array([r.name for r in ranked] + [None], object)
         verdicts = np.array([r.verdict for r in ranked] + [default], object)
+        shapes = np.array([p.pattern for p in free] + [None], object)
+        free_verdicts = np.array([p.verdict for p in free] + [default], object)
         for batch in batches:
-            texts = [f".{h}{p}".encode() for h, p in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())]
-            fits = automaton.matches(texts)
-            best = np.where(fits.any(axis=1), fits.argmax(axis=1) if ranked else 0, len(ranked))
+            urls = list(zip(batch.column("host").to_pylist(), batch.column("path").to_pylist()))
+            best = first_fit(by_host, [f".{h}{p}".encode() for h, p in urls])
+            verdict, shape = verdicts[best], np.full(len(urls), None, object)
+            rest = np.array([k for k in np.flatnonzero(best == len(ranked)) if urls[k][0]], np.int64)
+            found = first_fit(by_pattern, [canonical(*urls[k]) for k in rest])
+            verdict[rest], shape[rest] = free_verdicts[found], shapes[found]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(names[best], pa.string()), pa.array(verdicts[best], pa.string())],
-                names=[*batch.schema.names, "rule", "verdict"])
+                [*batch.columns, *(pa.array(x, pa.string()) for x in (names[best], verdict, shape))],
+                names=[*batch.schema.names, "rule", "verdict", "pattern"])
 
     kind = df.schema["key"].dataType.simpleString()
-    return df.mapInArrow(run, f"key {kind}, host string, path string, rule string, verdict string").withColumnRenamed("key", key)
+    return df.mapInArrow(run, f"key {kind}, host string, path string, rule string, verdict string, pattern string"
+                         ).withColumnRenamed("key", key)
