@@ -1,8 +1,9 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 Sources share a total number of words by weight, no source taking more than a
-set multiple of its own words.  Within a source every document first gets the
-whole copies that its rate calls for; the rest of the target is drawn by Pareto
+set multiple of its own words.  Within a source longer documents are wanted more
+often, while the expected words stay at the target.  Every document first gets the
+whole copies that its own rate calls for; the rest of the target is drawn by Pareto
 order sampling: documents are ranked by their random odds divided by their
 inclusion odds, and the lowest ranks are taken up to the words still wanted.
 All steps are DataFrame expressions and aggregates; the one window that walks
@@ -20,6 +21,8 @@ from tallyspark.session import written
 
 #: Bands of ranks into which each source is cut before documents are walked one by one.
 BANDS = 4096
+#: Words of a document whose length counts half as much as that of an endless one.
+HALF_LENGTH = 200
 
 
 def word_count(text: str):
@@ -55,22 +58,30 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float,
 
 def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id",
         weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-        seed: int = 7) -> DataFrame:
+        lean: float = 0.5, seed: int = 7) -> DataFrame:
     """How often the mix takes each document.
 
     Returns one row per row of ``docs``: ``key``, ``size`` (words), ``source``,
     ``source_size``, ``target`` and ``copies``, with ``copies`` at most ``most``
-    rounded up.  Random numbers are hashes of key, size and seed, so reruns agree;
+    rounded up.  ``lean`` (0 to 1) says how far a document's rate may move with its length
+    from the rate of its source towards none or ``most``.  Random numbers are hashes of key, size and seed, so reruns agree;
     equal rows share a number and are ranked in any order, which gives the same
     result.  Documents without words are never drawn; an empty table gives an
     empty mix.
     """
     sizes = written(docs.select(F.col(key).alias("_key"), F.col(source).alias("source"),
                                 word_count(text).alias("size")), "mix-sizes")
-    per_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = written(source_targets(per_source, weights, share, most), "mix-targets").select(
-        F.col("source").alias("_source"), "source_size", "target")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    # Thousandths of full length; whole numbers add up to the same sum in any order.
+    length = F.expr(f"1000 * size div (size + {HALF_LENGTH})")
+    per_source = written(sizes.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.sum(length * F.col("size")).alias("_lengths")), "mix-sources")
+    targets = source_targets(per_source.drop("_lengths"), weights, share, most).join(
+        per_source.select(F.col("source").alias("_source"), "_lengths"), F.col("source").eqNullSafe(F.col("_source")))
+    targets = written(targets.drop("source"), "mix-targets")
+    mean = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    # Weighted by words the lengths' distances from their mean add up to nothing, so the target is kept.
+    apart = (length - F.col("_lengths") / F.greatest(F.col("source_size"), F.lit(1))) / 1000
+    rate = mean + lean * F.least(mean, most - mean) * apart
     # A uniform number strictly between 0 and 1.
     draw = (F.shiftrightunsigned(F.xxhash64("_key", "size", F.lit(seed)), 12) + 0.5) / float(1 << 52)
     df = sizes.join(targets, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
@@ -78,14 +89,15 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str =
     odds = (F.col("_draw") / (1 - F.col("_draw"))) / (F.col("_part") / (1 - F.col("_part")))
     df = df.withColumn("_rank", F.when((F.col("_part") > 0) & (F.col("size") > 0), odds / (1 + odds)))
     df = df.withColumn("_band", F.floor(F.col("_rank") * BANDS))
-    # Words still wanted of each source, and words in the bands before each band.
-    bands = df.filter(F.col("_band").isNotNull()).groupBy("source", "_band").agg(
-        F.sum("size").alias("_words"), F.first("_part").alias("_part"), F.first("source_size").alias("_all"))
-    before = Window.partitionBy("source").orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    # Words still wanted of each source after the whole copies, less those in the bands before each band.
+    bands = df.groupBy("source", "_band").agg(
+        F.sum(F.when(F.col("_band").isNotNull(), F.col("size")).otherwise(0)).alias("_words"),
+        F.sum(F.col("_whole") * F.col("size")).alias("_sure"), F.first("target").alias("_target"))
+    before = Window.partitionBy("source").orderBy(F.col("_band").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     bands = bands.select(
         F.col("source").alias("_source"), F.col("_band").alias("_in"),
-        (F.col("_part") * F.col("_all") - F.coalesce(F.sum("_words").over(before), F.lit(0))).alias("_left"),
-        "_words")
+        (F.col("_target") - F.sum("_sure").over(Window.partitionBy("source"))
+         - F.coalesce(F.sum("_words").over(before), F.lit(0))).alias("_left"), "_words")
     df = df.join(bands, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_band") == F.col("_in")), "left")
     last = (F.col("_left") > 0) & (F.col("_left") < F.col("_words"))
     done = df.filter(~F.coalesce(last, F.lit(False))).withColumn(

@@ -46,3 +46,17 @@ def test_odd_rows(spark):
     assert sorted(r["size"] for r in got) == [0, 0, 0, 1, 2, 2, 5000]
     assert all(0 <= r.copies <= 2 for r in got)
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_longer_documents_come_more_often(spark):
+    texts = ["w " * (20 if k % 2 else 400) for k in range(4000)]
+    got = mixing.mix(documents(spark, texts, source=["a" if k % 4 < 2 else "b" for k in range(4000)]), share=0.8).collect()
+    for source in "ab":
+        own = [r for r in got if r.source == source]
+        mean = {size: sum(r.copies for r in own if r["size"] == size) / 1000 for size in (20, 400)}
+        rate, at = own[0].target / own[0].source_size, {20: 1000 * 20 // 220, 400: 1000 * 400 // 600}
+        middle = (at[20] * 20 + at[400] * 400) / 420
+        for size in mean:  # what the rates of both lengths call for
+            want = rate + 0.5 * min(rate, 2 - rate) * (at[size] - middle) / 1000
+            assert mean[size] == pytest.approx(want, abs=0.06)
+        assert abs(sum(r.copies * r["size"] for r in own) - own[0].target) <= 400
