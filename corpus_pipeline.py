@@ -47,7 +47,8 @@ def drop_repeated_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their target sizes."""
+    """Repeat or leave out documents so that the sources reach their target sizes.  Null is a source of its own, and
+    documents without words go; equal rows are taken equally often.  An empty table stays empty."""
     named = docs.withColumn("_row", F.xxhash64("doc_id", "source", "text"))
     copies = mixing.mix(named, key="_row").groupBy("_row").agg(F.max("copies").alias("_copies"))
     return named.join(copies, "_row").withColumn(
@@ -55,7 +56,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2048 tokens."""
+    """Tokenize the documents and place their pieces in sequences of 2048 tokens.  Only documents longer than a
+    sequence are cut.  A null text counts as empty, and repeated rows are packed as often as they come."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(packing.tokenize(docs.select("doc_id", "text"), path))
 
