@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.session import new_work_dir
 from tallyspark.streaming import reactions as r
-from tallyspark.streaming.runner import append_to_files, current_table, insert_stream, keep_current
+from tallyspark.streaming.runner import append_to_files, current_table, insert_stream, keep_current, table_stream
 from tallyspark.tables import read_table
 
 
-def _inserts(spark, root, table, files_per_trigger=None):
-    return insert_stream(spark, root, table, f"{table}.parquet", files_per_trigger)
+def _inserts(spark, root, table, source=None):
+    return insert_stream(spark, source, table) if source else table_stream(spark, root, table)
 
 
 def notify_host_on_booking(spark: SparkSession, root: str, base: str | None = None,
                            source: str | None = None) -> DataFrame:
     """Send the listing owner one message for every new booking."""
     base = base or new_work_dir(spark, "booking_messages")
-    stream = (insert_stream(spark, source, "bookings") if source else _inserts(spark, root, "bookings"))
+    stream = _inserts(spark, root, "bookings", source)
     append_to_files(r.booking_messages(stream, read_table(spark, root, "listings")),
                     f"{base}/messages", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/messages")
@@ -38,10 +38,9 @@ def alert_host_on_low_rating(spark: SparkSession, root: str, base: str | None =
                              source: str | None = None) -> DataFrame:
     """Forward a review's comment to the listing owner when rated 2 or less."""
     base = base or new_work_dir(spark, "low_rating_alerts")
-    stream = (insert_stream(spark, source, "reviews") if source else _inserts(spark, root, "reviews"))
-    append_to_files(r.low_rating_alerts(stream, read_table(spark, root, "listings")),
-                    f"{base}/messages", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/messages")
+    stream = _inserts(spark, root, "reviews", source)
+    return append_to_files(r.low_rating_alerts(stream, read_table(spark, root, "listings")),
+                           f"{base}/messages", f"{base}/checkpoint")
 
 
 ALERT_HOST_ON_LOW_RATING_SQL = """
@@ -57,7 +56,7 @@ def restock_on_order_line(spark: SparkSession, root: str, base: str | None = Non
     """Request ten more units whenever an order line would leave its product's
     stock under ten."""
     base = base or new_work_dir(spark, "refills")
-    stream = (insert_stream(spark, source, "orderdetails") if source else _inserts(spark, root, "orderdetails"))
+    stream = _inserts(spark, root, "orderdetails", source)
     append_to_files(r.refill_requests(stream, read_table(spark, root, "products")),
                     f"{base}/refills", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/refills")
@@ -71,7 +70,7 @@ def decrement_stock_on_order_line(spark: SparkSession, root: str, base: str | No
     the buckets of the stock table that hold its products anew below ``<base>/stock``: the
     products table minus the totals, so a retried batch is never subtracted twice."""
     base = base or new_work_dir(spark, "stock")
-    stream = (insert_stream(spark, source, "orderdetails") if source else _inserts(spark, root, "orderdetails"))
+    stream = _inserts(spark, root, "orderdetails", source)
     products = read_table(spark, root, "products")
     keep_current(r.stock_usage(stream), f"{base}/stock", f"{base}/checkpoint", ["product_code"],
                  finish=lambda usage: r.current_stock(products, usage))
@@ -90,7 +89,7 @@ def ingest_bookings_stream(spark: SparkSession, root: str, base: str | None = No
                            source: str | None = None) -> DataFrame:
     """Keep one row per booking id (the first copy to arrive) in a table."""
     base = base or new_work_dir(spark, "bookings_ingest")
-    stream = (insert_stream(spark, source, "bookings") if source else _inserts(spark, root, "bookings"))
+    stream = _inserts(spark, root, "bookings", source)
     append_to_files(r.first_copies(stream), f"{base}/bookings", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/bookings")
 
@@ -102,7 +101,7 @@ def stream_daily_payment_totals(spark: SparkSession, root: str, base: str | None
                                 source: str | None = None) -> DataFrame:
     """Per-day totals of completed payments, updated after each batch."""
     base = base or new_work_dir(spark, "daily_payments")
-    stream = (insert_stream(spark, source, "payments") if source else _inserts(spark, root, "payments"))
+    stream = _inserts(spark, root, "payments", source)
     keep_current(r.daily_payment_totals(stream), f"{base}/totals", f"{base}/checkpoint", ["day"])
     return current_table(spark, f"{base}/totals")
 
@@ -119,7 +118,7 @@ def stream_listing_rating_summary(spark: SparkSession, root: str, base: str | No
     """Per listing, review count, valid ratings and their mean, kept current as
     reviews stream in."""
     base = base or new_work_dir(spark, "rating_summary")
-    stream = (insert_stream(spark, source, "reviews") if source else _inserts(spark, root, "reviews"))
+    stream = _inserts(spark, root, "reviews", source)
     keep_current(r.listing_rating_summary(stream), f"{base}/summary", f"{base}/checkpoint", ["property_id"])
     return current_table(spark, f"{base}/summary")
 

@@ -117,3 +117,18 @@ def test_batches_write_only_the_buckets_they_change(spark, tmp_path):
             (progress / "commits" / name).unlink()
     want[8] = 3
     assert drain([(8, 2)]) == want
+
+
+def in_folders(root, folder, *tables):
+    """The tables under ``root`` again, each as a folder of several files."""
+    for table in tables:
+        parts = folder / f"{table}.parquet"
+        parts.mkdir()
+        split_into_files(root, table, str(parts), parts=3)
+    return str(folder)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_tables_stored_as_folders_stream_whole(spark, root, tmp_path, job, sql):
+    static = {"decrement_stock_on_order_line": "products"}.get(job.__name__, "listings")
+    assert_same(job(spark, in_folders(root, tmp_path, TABLE[job.__name__], static)), sql, root)
