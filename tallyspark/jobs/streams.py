@@ -90,8 +90,7 @@ def ingest_bookings_stream(spark: SparkSession, root: str, base: str | None = No
     """Keep one row per booking id (the first copy to arrive) in a table."""
     base = base or new_work_dir(spark, "bookings_ingest")
     stream = _inserts(spark, root, "bookings", source)
-    append_to_files(r.first_copies(stream), f"{base}/bookings", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/bookings")
+    return append_to_files(r.first_copies(stream), f"{base}/bookings", f"{base}/checkpoint")
 
 
 INGEST_BOOKINGS_STREAM_SQL = "SELECT DISTINCT * FROM bookings"

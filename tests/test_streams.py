@@ -132,3 +132,30 @@ def in_folders(root, folder, *tables):
 def test_tables_stored_as_folders_stream_whole(spark, root, tmp_path, job, sql):
     static = {"decrement_stock_on_order_line": "products"}.get(job.__name__, "listings")
     assert_same(job(spark, in_folders(root, tmp_path, TABLE[job.__name__], static)), sql, root)
+
+
+def test_table_without_rows_yet_gives_no_rows_and_a_missing_one_fails(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+    (tmp_path / "bookings.parquet").mkdir()
+    got = st.ingest_bookings_stream(spark, str(tmp_path))
+    assert got.columns[0] == "booking_id" and got.count() == 0
+    with pytest.raises(AnalysisException):
+        st.stream_daily_payment_totals(spark, str(tmp_path))
+
+
+def test_seen_ids_are_kept_on_disk_unless_the_session_says_otherwise(spark, root, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    named = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+    def snapshots(name):
+        st.ingest_bookings_stream(spark, root, base=str(tmp_path / name))
+        return list((tmp_path / name / "checkpoint" / "state").rglob("[0-9]*.zip"))
+
+    assert snapshots("disk")
+    assert spark.conf.get(provider, None) is None
+    spark.conf.set(provider, named)
+    try:
+        assert not snapshots("memory")
+        assert spark.conf.get(provider) == named
+    finally:
+        spark.conf.unset(provider)
