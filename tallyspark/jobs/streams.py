@@ -22,9 +22,8 @@ def notify_host_on_booking(spark: SparkSession, root: str, base: str | None = No
     """Send the listing owner one message for every new booking."""
     base = base or new_work_dir(spark, "booking_messages")
     stream = _inserts(spark, root, "bookings", source)
-    append_to_files(r.booking_messages(stream, read_table(spark, root, "listings")),
-                    f"{base}/messages", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/messages")
+    return append_to_files(r.booking_messages(stream, read_table(spark, root, "listings")),
+                           f"{base}/messages", f"{base}/checkpoint")
 
 
 NOTIFY_HOST_ON_BOOKING_SQL = """
