@@ -56,9 +56,8 @@ def restock_on_order_line(spark: SparkSession, root: str, base: str | None = Non
     stock under ten."""
     base = base or new_work_dir(spark, "refills")
     stream = _inserts(spark, root, "orderdetails", source)
-    append_to_files(r.refill_requests(stream, read_table(spark, root, "products")),
-                    f"{base}/refills", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/refills")
+    return append_to_files(r.refill_requests(stream, read_table(spark, root, "products")),
+                           f"{base}/refills", f"{base}/checkpoint")
 
 
 def decrement_stock_on_order_line(spark: SparkSession, root: str, base: str | None = None,

@@ -134,6 +134,13 @@ def test_tables_stored_as_folders_stream_whole(spark, root, tmp_path, job, sql):
     assert_same(job(spark, in_folders(root, tmp_path, TABLE[job.__name__], static)), sql, root)
 
 
+def test_restock_reads_tables_stored_as_folders(spark, root, tmp_path):
+    columns = ["order_number", "product_code", "quantity_ordered", "order_line_number", "quantity"]
+    want = sorted(tuple(r) for r in st.restock_on_order_line(spark, root).select(columns).collect())
+    got = st.restock_on_order_line(spark, in_folders(root, tmp_path, "orderdetails", "products"))
+    assert want and sorted(tuple(r) for r in got.select(columns).collect()) == want
+
+
 def test_table_without_rows_yet_gives_no_rows_and_a_missing_one_fails(spark, tmp_path):
     from pyspark.errors import AnalysisException
     (tmp_path / "bookings.parquet").mkdir()
