@@ -54,6 +54,9 @@ REFERENCES = (
     ("orderdetails", "product_code", "products", "product_code"),
 )
 
+#: Rows of the largest table for each task that looks up references.
+REFERENCES_PER_TASK = 500_000
+
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
@@ -135,9 +138,12 @@ CHECK_PRIMARY_KEYS_SQL = _duck_keys()
 def check_orphan_references(spark: SparkSession, root: str) -> DataFrame:
     """Every reference pointing to no existing parent row.  Each reference
     reads only the child's key and reference columns; repeats are removed from
-    the findings, which are far fewer than the rows."""
+    the findings, which are far fewer than the rows.  The largest table sets the
+    number of partitions, so a task's share stays the same as the tables grow."""
     tables = {t: read_table(spark, root, t) for t in LODGING + WHOLESALE}
-    parts = [orphans(tables[c].select(*KEYS[c], col), c, row_key(c), col, tables[p], pcol)
+    most = _union([t.groupBy().count() for t in tables.values()]).agg(F.max("count")).first()[0]
+    partitions = most // REFERENCES_PER_TASK + 1
+    parts = [orphans(tables[c].select(*KEYS[c], col), c, row_key(c), col, tables[p], pcol, partitions)
              for c, col, p, pcol in REFERENCES]
     return _union(parts).distinct()
 

@@ -50,11 +50,15 @@ def shared_keys(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
 
 
 def orphans(child: DataFrame, table: str, key: Column, column: str, parent: DataFrame,
-            parent_key: str) -> DataFrame:
+            parent_key: str, partitions: int) -> DataFrame:
     """``(child_table, row_key, ref_column, ref_value)`` for non-null references
-    with no parent row."""
-    parents = parent.select(F.col(parent_key).alias(column)).distinct()
-    missing = child.filter(F.col(column).isNotNull()).join(parents, column, "left_anti")
+    with no parent row.  Both sides are dealt by reference over ``partitions``
+    partitions, which adaptive execution leaves as they are: ids compress so well
+    that it would merge millions of them into one task.  A task holds its share
+    of the parent keys and no child rows, however often one parent is referenced."""
+    parents = parent.select(F.col(parent_key).alias(column)).repartition(partitions, column)
+    present = child.filter(F.col(column).isNotNull()).repartition(partitions, column)
+    missing = present.join(parents.hint("shuffle_hash"), column, "left_anti")
     return missing.select(F.lit(table).alias("child_table"), key.alias("row_key"),
                           F.lit(column).alias("ref_column"), F.col(column).cast("string").alias("ref_value"))
 

@@ -98,3 +98,17 @@ def test_every_rule_builder_passes_and_fails(spark):
     got = {r.id: set(r.b) for r in rows.select("id", v.broken_rules(list(rules.items())).alias("b")).collect()}
     assert got == {1: {"among"}, 2: {"pattern", "length", "elements"}, 3: {"pattern", "length", "among", "elements"},
                    4: set(), 5: {"elements"}}
+
+
+def test_orphans_hold_only_parent_keys_in_evenly_dealt_tasks(spark):
+    from pyspark.sql import functions as F
+    from tallyspark.operators.quality import orphans
+    from tallyspark.plans.inspect import plan_text
+    # made-up rows: most children name parent 1, parent 2 is stored twice, parents 3 and 4 do not exist
+    child = spark.createDataFrame([(i, 1) for i in range(50)] + [(50, 2), (51, 3), (52, 3), (53, 4), (54, None)],
+                                  "id long, parent_id long")
+    parent = spark.createDataFrame([(1,), (2,), (2,), (None,)], "key long")
+    found = orphans(child, "child", F.col("id").cast("string"), "parent_id", parent, "key", 5)
+    assert sorted((r.row_key, r.ref_value) for r in found.collect()) == [("51", "3"), ("52", "3"), ("53", "4")]
+    assert found.rdd.getNumPartitions() == 5
+    assert "Sort" not in plan_text(found).replace("SortMerge", "Sort")
